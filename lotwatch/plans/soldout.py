@@ -67,7 +67,11 @@ def soldout_children(t: Tables, p: AlertParams) -> DataFrame:
 def soldout_rows(t: Tables, p: AlertParams, days: int | None = None) -> DataFrame:
     """Sold-out child-days from ``today`` (to ``today + days`` when given), with the
     airport id kept; the shared body of the detail, summary and per-airport counts."""
-    daily = daily_availability(t, p, today=p.today_date, days=days)
+    return soldout_from_daily(daily_availability(t, p, today=p.today_date, days=days), t, p)
+
+
+def soldout_from_daily(daily: DataFrame, t: Tables, p: AlertParams) -> DataFrame:
+    """The sold-out rows of already rolled-up child-days (``daily_availability`` rows)."""
     rows = daily.join(soldout_children(t, p), F.col("listing_id") == F.col("child_id"), "inner")
     yes = is_status("mode_flag", p.yes_flag)
     rows = rows.select("place_id", "place_code", "place_name", "parent_id", "child_id", "label",
