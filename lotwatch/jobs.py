@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwatch.params import DEFAULT_RUN_TIME, AlertParams, resolve_params
-from lotwatch.plans import catalogue, deactivation, digest, pricing, quality, runs, soldout
+from lotwatch.plans import (catalogue, deactivation, digest, forecast, pricing, quality, runs,
+                            soldout, transitions)
 from lotwatch.session import fresh_dir
 from lotwatch.sources import sinks, snapshot
 from lotwatch.sources.tables import Tables, read_tables, table_path
@@ -174,6 +175,13 @@ def latest_price_stream(spark, source_dir) -> DataFrame:
     return streams.read_latest_prices(spark, f"{root}/out")
 
 
+def listing_status_transitions(spark, landing_root) -> DataFrame:
+    """Status changes between the successive snapshots landed under ``landing_root``
+    (the ``output_root`` of :func:`source_snapshot_load` or of the scheduled run)."""
+    snaps = transitions.read_listing_snapshots(spark, landing_root)
+    return transitions.status_transitions(snaps)
+
+
 # ---------------------------------------------------------------- pricing analyses
 
 def latest_schedule_price(spark, source_dir) -> DataFrame:
@@ -259,6 +267,17 @@ def daily_capacity_conflicts(spark, source_dir) -> DataFrame:
     return soldout.daily_capacity_conflicts(read_tables(spark, source_dir))
 
 
+def soldout_risk_forecast(spark, source_dir, run_time=DEFAULT_RUN_TIME) -> DataFrame:
+    t, p = _load(spark, source_dir, run_time)
+    return forecast.soldout_risk_forecast(t, p)
+
+
+def soldout_risk_backtest(spark, source_dir, split="2026-01-06",
+                          run_time=DEFAULT_RUN_TIME) -> DataFrame:
+    t, p = _load(spark, source_dir, run_time)
+    return forecast.soldout_risk_backtest(t, p, split)
+
+
 # ---------------------------------------------------------------- catalogue
 
 def listing_hierarchy(spark, source_dir) -> DataFrame:
