@@ -49,6 +49,14 @@ def convert_zone(ts, src: str, dst: str) -> Column:
     return F.convert_timezone(F.lit(src), F.lit(dst), _col(ts))
 
 
+def horizon_bounds(today, days: int | None = None) -> tuple[Column, Column | None]:
+    """``(start, end)`` dates of an inclusive forward horizon: the date of ``today`` (a
+    date, timestamp or ``yyyy-MM-dd`` text) and ``days`` later; ``end`` is None for an
+    open-ended horizon."""
+    start = F.to_date(F.lit(today) if isinstance(today, str) else _col(today))
+    return start, (F.date_add(start, days) if days is not None else None)
+
+
 def pick_by_flag(flag_is_yes: Column, if_yes, otherwise) -> Column:
     """``if_yes`` where the flag holds; ``otherwise`` for every other value, NULL included."""
     return F.when(flag_is_yes, _col(if_yes)).otherwise(_col(otherwise))
@@ -92,6 +100,18 @@ def format_line(df, columns: list[str] | None = None, sep: str = ", ") -> Column
     return F.concat_ws(sep, *[text_of(name, fields[name]) for name in names])
 
 
+def format_rows(df, style: str = "line", columns: list[str] | None = None,
+                sep: str = ", ") -> Column:
+    """Each row rendered for display. ``line``: one ``sep``-joined text line; ``cells``:
+    an array of HTML-escaped cell texts, one per column. NULL prints as ``None``."""
+    if style == "line":
+        return format_line(df, columns, sep)
+    if style == "cells":
+        fields = {f.name: f.dataType for f in df.schema.fields}
+        return F.array(*[html_escape(text_of(n, fields[n])) for n in (columns or list(fields))])
+    raise ValueError(f"unknown style {style!r}: use 'line' or 'cells'")
+
+
 # Characters escaped for HTML, ampersand first so entities are not escaped twice.
 HTML_ENTITIES = [("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("'", "&#x27;")]
 

@@ -93,10 +93,11 @@ def soldout_summary_by_child(spark, source_dir, run_time=DEFAULT_RUN_TIME) -> Da
 
 def alert_digest(spark, source_dir, run_time=DEFAULT_RUN_TIME) -> DataFrame:
     t, p = _load(spark, source_dir, run_time)
+    root = fresh_dir(spark, "alert_digest")
     rows = digest.digest_rows(spark, deactivation.deactivated_listings(t, p),
                               pricing.price_update_summary(t, p),
-                              soldout.soldout_summary(t, p), p)
-    root = fresh_dir(spark, "alert_digest")
+                              soldout.soldout_summary(t, p), p,
+                              stage_path=sinks.run_path(root, "digest_lines", run_time))
     sinks.write_table(rows, sinks.run_path(root, "alert_digest", run_time))
     return runs.read_digest(spark, root, run_time)
 
@@ -127,7 +128,7 @@ def scheduled_alert_run(spark, source_dir, run_time=DEFAULT_RUN_TIME,
 
 def source_snapshot_load(spark, source_dir, run_time=DEFAULT_RUN_TIME,
                          output_root: str | None = None) -> DataFrame:
-    t = read_tables(spark, source_dir)
+    t = read_tables(spark, source_dir, declared=False)
     landed = snapshot.land_snapshot(spark, t, output_root or fresh_dir(spark, "snapshot"),
                                     run_time)
     return snapshot.landed_counts(landed)

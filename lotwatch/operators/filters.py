@@ -6,8 +6,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwatch.functions import convert_zone, hours_before, is_status
-from lotwatch.params import date_lit, ts_lit
+from lotwatch.functions import convert_zone, horizon_bounds, hours_before, is_status
+from lotwatch.params import ts_lit
+
+
+def project_columns(df: DataFrame, mapping: dict) -> DataFrame:
+    """Pick, rename and compute columns in one projection: ``{output: source}`` where the
+    source is a column name or a Column expression; ``"*"`` keeps every column first."""
+    cols = []
+    for out, source in mapping.items():
+        if out == "*":
+            cols.append(F.col("*"))
+        else:
+            cols.append((F.col(source) if isinstance(source, str) else source).alias(out))
+    return df.select(*cols)
 
 
 def status_filter(df: DataFrame, col: str, value: str, negate: bool = False) -> DataFrame:
@@ -36,10 +48,10 @@ def changed_since(df: DataFrame, col: str, last_run: str, hours: int,
 
 def date_horizon(df: DataFrame, col: str, today: str, days: int | None = None) -> DataFrame:
     """Inclusive forward date range from ``today``; open-ended without ``days``."""
-    start = date_lit(today)
-    if days is None:
+    start, end = horizon_bounds(today, days)
+    if end is None:
         return df.filter(F.col(col) >= start)
-    return df.filter(F.col(col).between(start, F.date_add(start, days)))
+    return df.filter(F.col(col).between(start, end))
 
 
 def exclude_value(df: DataFrame, col: str, value) -> DataFrame:

@@ -83,6 +83,14 @@ def attribute_lookup_join(df: DataFrame, listing_attr: DataFrame, key: int, on:
     return df.join(attrs, F.col(on) == F.col("la_listing_id"), "inner").drop("la_listing_id")
 
 
+def rollup_enrich_join(rollup: DataFrame, dimension: DataFrame, rollup_key: str,
+                       dim_key: str) -> DataFrame:
+    """Join an aggregated table back to its dimension rows (inner). Aggregating first and
+    joining after keeps the join input at one row per key and date instead of one per
+    slot; Catalyst does not push aggregates below joins, so the order is explicit."""
+    return rollup.join(dimension, F.col(rollup_key) == F.col(dim_key), "inner")
+
+
 def existence_join(df: DataFrame, other: DataFrame, left_key: str, right_key: str) -> DataFrame:
     """Keep rows of ``df`` with at least one match in ``other``, without fan-out."""
     keys = other.select(F.col(right_key).alias("__exists_key"))

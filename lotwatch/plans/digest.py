@@ -42,13 +42,22 @@ def _section_lines(section_no: int, title: str, report: DataFrame) -> DataFrame:
 
 
 def digest_rows(spark: SparkSession, deactivated: DataFrame, price_summary: DataFrame,
-                soldout_summary: DataFrame, p: AlertParams) -> DataFrame:
-    """All digest lines with their ordering columns (unsorted)."""
+                soldout_summary: DataFrame, p: AlertParams,
+                stage_path: str | None = None) -> DataFrame:
+    """All digest lines with their ordering columns (unsorted).
+
+    The lines are read twice (as lines, and to find the empty sections). Given a
+    ``stage_path`` they are written there once and read back, so reports computed from
+    the source tables run once; without it (reports already written as tables) both
+    reads go to the inputs."""
     reports = {1: deactivated, 2: price_summary, 3: soldout_summary}
     lines = None
     for section_no, title, _ in SECTIONS:
         part = _section_lines(section_no, title, reports[section_no])
         lines = part if lines is None else lines.unionByName(part)
+    if stage_path is not None:
+        lines.write.mode("overwrite").parquet(stage_path)
+        lines = spark.read.parquet(stage_path)
     sections = spark.createDataFrame(
         [(n, title, empty.format(p.last_run)) for n, title, empty in SECTIONS],
         "section_no int, title string, line string")

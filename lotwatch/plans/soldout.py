@@ -12,7 +12,8 @@ from lotwatch.operators.aggregates import (merge_slot_extremes, one_row_per_key,
                                            ordered_distinct_list, slot_extremes)
 from lotwatch.operators.filters import date_horizon, exclude_value, utilization_threshold
 from lotwatch.operators.joins import (attribute_lookup_join, bounded_broadcast,
-                                      place_bridge_join, schedule_availability_join)
+                                      place_bridge_join, rollup_enrich_join,
+                                      schedule_availability_join)
 from lotwatch.operators.ordering import sort_report
 from lotwatch.params import AlertParams, date_lit
 from lotwatch.sources.tables import Tables
@@ -72,7 +73,7 @@ def soldout_rows(t: Tables, p: AlertParams, days: int | None = None) -> DataFram
 
 def soldout_from_daily(daily: DataFrame, t: Tables, p: AlertParams) -> DataFrame:
     """The sold-out rows of already rolled-up child-days (``daily_availability`` rows)."""
-    rows = daily.join(soldout_children(t, p), F.col("listing_id") == F.col("child_id"), "inner")
+    rows = rollup_enrich_join(daily, soldout_children(t, p), "listing_id", "child_id")
     yes = is_status("mode_flag", p.yes_flag)
     rows = rows.select("place_id", "place_code", "place_name", "parent_id", "child_id", "label",
                        "capacity",

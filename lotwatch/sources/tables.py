@@ -43,10 +43,16 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(base, name))
+def read_table(spark: SparkSession, base: str, name: str, declared: bool = True) -> DataFrame:
+    """One table. With ``declared`` the reader takes the table's declared schema instead
+    of inferring one from the files' footers, which saves a listing-and-footer pass per
+    table when the plan is built; a file holding a column with another type then fails
+    at scan time. :func:`lotwatch.sources.snapshot.check_schema` checks inferred
+    schemas instead."""
+    reader = spark.read.schema(TABLE_SCHEMAS[name]) if declared else spark.read
+    return reader.parquet(table_path(base, name))
 
 
-def read_tables(spark: SparkSession, base: str) -> Tables:
+def read_tables(spark: SparkSession, base: str, declared: bool = True) -> Tables:
     """Read the nine tables stored as ``<base>/<name>.parquet``."""
-    return Tables(**{name: read_table(spark, base, name) for name in TABLE_NAMES})
+    return Tables(**{name: read_table(spark, base, name, declared) for name in TABLE_NAMES})

@@ -5,8 +5,9 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from lotwatch.functions import (ascii_label, convert_zone, format_line, html_escape, is_status,
-                                listing_label, utilization_pct)
+from lotwatch.functions import (ascii_label, convert_zone, format_line, format_rows,
+                                horizon_bounds, html_escape, is_status, listing_label,
+                                utilization_pct)
 from lotwatch.params import ts_lit
 
 
@@ -61,3 +62,19 @@ def test_format_line_keeps_every_separator_and_escapes(spark):
     line = df.select(html_escape(format_line(df)).alias("line")).first()["line"]
     assert "<" not in line and '"' not in line
     assert html.unescape(line) == 'None, Tom\'s "<b>lot</b>" & co, 5.50'
+
+
+def test_format_rows_as_cells(spark):
+    df = spark.createDataFrame([(None, "<b>x</b>", Decimal("1.00"))],
+                               "a bigint, b string, c decimal(12,2)")
+    cells = df.select(format_rows(df, "cells").alias("v")).first()["v"]
+    assert cells == ["None", "&lt;b&gt;x&lt;/b&gt;", "1.00"]
+    line = df.select(format_rows(df).alias("v")).first()["v"]
+    assert line == "None, <b>x</b>, 1.00"
+
+
+def test_horizon_bounds_are_inclusive_dates(spark):
+    start, end = horizon_bounds("2026-01-20", 10)
+    assert str(one(spark, start)) == "2026-01-20" and str(one(spark, end)) == "2026-01-30"
+    start, end = horizon_bounds(ts_lit("2026-01-20 23:59:00"))
+    assert str(one(spark, start)) == "2026-01-20" and end is None
