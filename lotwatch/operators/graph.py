@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotwatch.session import materialize
+
 
 def _cut(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+    return materialize(df)
 
 
 def chain_roots(nodes: DataFrame, id_col: str = "listing_id",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lotwatch.functions import is_status
 from lotwatch.operators.joins import bounded_broadcast
+from lotwatch.session import materialize
 from lotwatch.params import AlertParams
 from lotwatch.sources.tables import Tables
 
@@ -129,7 +130,7 @@ def split_availability(t: Tables, clean_path: str, quarantine_path: str) -> Data
     """Write clean rows and quarantined rows (with reasons) as two tables, from one
     tagged pass that is checkpointed so both tables see the same rows. Returns the
     quarantined table as written."""
-    tagged = tag_availability(t).checkpoint(eager=True)
+    tagged = materialize(tag_availability(t))
     tagged.filter(F.size("reasons") == 0).select(*AVAILABILITY_COLUMNS) \
         .write.mode("overwrite").parquet(clean_path)
     tagged.filter(F.size("reasons") > 0).write.mode("overwrite").parquet(quarantine_path)

@@ -5,7 +5,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the plans rely on: adaptive execution re-plans joins on measured sizes,
 # coalesces small shuffle partitions and splits skewed join partitions.
@@ -30,3 +31,15 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the shared folder for one invocation of a job."""
     return f"{shared_dir(spark)}/lotwatch/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage: a reliable checkpoint to the shared
+    folder, so a lost executor never recomputes what came before. The rows are cached
+    while the checkpoint is written, since writing it would otherwise compute the plan a
+    second time; the cache is released once the checkpoint holds them."""
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()

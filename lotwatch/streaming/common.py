@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lotwatch.schemas import TABLE_SCHEMAS
+from lotwatch.session import materialize
 
 
 def read_stream(spark: SparkSession, name: str, path: str,
@@ -64,8 +65,8 @@ def upsert_by_bucket(spark: SparkSession, updates: DataFrame, path: str, key: st
 
     Rows are hash-partitioned into ``buckets`` folders; only the buckets the updates
     touch are read, merged by ``merge(old_and_new) -> rows`` and rewritten. The merged
-    buckets are checkpointed before the overwrite so the rewrite never reads the files
-    it replaces."""
+    buckets are materialized (checkpointed) before the overwrite so the rewrite never
+    reads the files it replaces."""
     updates = updates.withColumn("bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
     combined = updates
     if path_exists(spark, path):
@@ -73,4 +74,4 @@ def upsert_by_bucket(spark: SparkSession, updates: DataFrame, path: str, key: st
         touched = updates.select("bucket").distinct()
         combined = old.join(touched, "bucket", "left_semi").unionByName(updates)
     merged = merge(combined).withColumn("bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
-    replace_partitions(merged.checkpoint(eager=True), path, "bucket")
+    replace_partitions(materialize(merged), path, "bucket")

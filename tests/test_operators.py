@@ -138,3 +138,24 @@ def test_airport_operator_groups_on_odd_tables(spark):
     want = {pid: (min(members[find(("p", pid))]), len(members[find(("p", pid))]),
                   len(linked.get(find(("p", pid)), ()))) for pid in places}
     assert got == want
+
+
+def test_project_columns_picks_renames_and_computes(spark):
+    from lotwatch.operators.filters import project_columns
+    df = spark.createDataFrame([(1, "a"), (2, None)], "id long, name string")
+    out = project_columns(df, {"*": None, "listing": "name",
+                               "upper_name": F.upper(F.col("name"))})
+    assert out.columns == ["id", "name", "listing", "upper_name"]
+    assert sorted(map(tuple, out.collect()), key=repr) == [(1, "a", "a", "A"),
+                                                            (2, None, None, None)]
+
+
+def test_rollup_enrich_join_keeps_dimension_fan_out(spark):
+    from lotwatch.operators.joins import rollup_enrich_join
+    daily = spark.createDataFrame([(11, 5), (12, 7), (13, 1)], "listing_id long, booked int")
+    # Child 11 has two dimension rows (two airports), child 13 none.
+    dims = spark.createDataFrame([(11, "SFO"), (11, "OAK"), (12, "SFO")],
+                                 "child_id long, place string")
+    out = sorted(map(tuple, rollup_enrich_join(daily, dims, "listing_id", "child_id")
+                     .select("listing_id", "booked", "place").collect()))
+    assert out == [(11, 5, "OAK"), (11, 5, "SFO"), (12, 7, "SFO")]
