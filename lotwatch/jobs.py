@@ -273,8 +273,8 @@ def soldout_risk_forecast(spark, source_dir, run_time=DEFAULT_RUN_TIME) -> DataF
     return forecast.soldout_risk_forecast(t, p)
 
 
-def soldout_risk_backtest(spark, source_dir, split="2026-01-06",
-                          run_time=DEFAULT_RUN_TIME) -> DataFrame:
+def soldout_risk_backtest(spark, source_dir, run_time=DEFAULT_RUN_TIME,
+                          split: str | None = None) -> DataFrame:
     t, p = _load(spark, source_dir, run_time)
     return forecast.soldout_risk_backtest(t, p, split)
 

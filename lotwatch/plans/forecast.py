@@ -19,6 +19,8 @@ broadcast has a fixed size.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -146,12 +148,16 @@ def soldout_risk_forecast(t: Tables, p: AlertParams, prior_days: float = 5.0,
         "history_reached", "history_soldout", "risk", "at_risk")
 
 
-def soldout_risk_backtest(t: Tables, p: AlertParams, split: str, prior_days: float = 5.0,
-                          cutoff: float = 0.5) -> DataFrame:
-    """Held-out check of the model: learn from child-days before ``split``, predict the
-    days from ``split`` to ``today`` (already past, so their outcome is known) without
-    looking at their bookings (bucket 0), and compare with predicting the all-children
-    sold-out rate. One row: ``days, brier, baseline_brier, accuracy, baseline_accuracy``."""
+def soldout_risk_backtest(t: Tables, p: AlertParams, split: str | None = None,
+                          prior_days: float = 5.0, cutoff: float = 0.5,
+                          held_out_days: int = 14) -> DataFrame:
+    """Held-out check of the model: learn from child-days before ``split`` (default
+    ``held_out_days`` before ``today``), predict the days from ``split`` to ``today``
+    (already past, so their outcome is known) without looking at their bookings
+    (bucket 0), and compare with predicting the all-children sold-out rate. One row:
+    ``days, brier, baseline_brier, accuracy, baseline_accuracy``."""
+    if split is None:
+        split = (dt.date.fromisoformat(p.today_date) - dt.timedelta(days=held_out_days)).isoformat()
     history = child_days(t, p, end=split)
     held = child_days(t, p, start=split, end=p.today_date)
     blind = held.withColumn("bucket", F.lit(0))

@@ -242,6 +242,8 @@ def approx_heavy_repricers(t: Tables, share: float = 0.01, slack: float = 0.0005
                   .select(F.explode("schedule_id_freqItems").alias("schedule_id")))
     total = feed.agg(F.approx_count_distinct(
         F.struct("schedule_id", "price", "modified_at"), 0.005).alias("n"))
+    # A frequent-items sketch of support s returns at most 1/s items (200 here), so
+    # this broadcast has a fixed bound whatever the feed's size.
     heavy = (feed.join(F.broadcast(candidates), "schedule_id", "left_semi")
              .select("schedule_id", "price", "modified_at").distinct()
              .groupBy("schedule_id").agg(F.count(F.lit(1)).cast("double").alias("changes_approx")))

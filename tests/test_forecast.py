@@ -78,7 +78,7 @@ def sf001(spark):
 
 def test_held_out_days_beat_the_all_children_rate(sf001):
     t, p = sf001
-    r = forecast.soldout_risk_backtest(t, p, split="2026-01-06").first()
+    r = forecast.soldout_risk_backtest(t, p).first()
     assert r.days > 1000
     assert r.brier < r.baseline_brier
     assert r.accuracy >= r.baseline_accuracy
