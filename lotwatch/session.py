@@ -1,5 +1,5 @@
-"""Session helpers: the shared folder for checkpoints and written tables, and the
-adaptive-execution settings the plans are designed for."""
+"""Session helpers: the shared folder for checkpoints and written tables, the settings
+the plans are designed for, and materializing a DataFrame once."""
 
 from __future__ import annotations
 
@@ -10,13 +10,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings the plans rely on: adaptive execution re-plans joins on measured sizes,
 # coalesces small shuffle partitions and splits skewed join partitions.
+# Adaptive execution re-plans joins on measured sizes, coalesces small shuffle
+# partitions towards the advisory size and splits skewed join partitions; the streams'
+# exact-once dedupe keeps one state entry per distinct change, which the RocksDB state
+# store holds on local disk instead of the executor heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
+def apply_recommended_conf(spark: SparkSession) -> dict:
+    """Set each recommended setting the session leaves unset; settings already chosen
+    are kept. Returns what was set. Call before the first streaming query starts, as a
+    query keeps the state store it was started with."""
+    applied = {}
+    for key, value in RECOMMENDED_CONF.items():
+        if spark.conf.get(key, None) in (None, ""):
+            spark.conf.set(key, value)
+            applied[key] = value
+    return applied
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder named by ``spark.checkpoint.dir``."""
     path = spark.conf.get("spark.checkpoint.dir", None)
