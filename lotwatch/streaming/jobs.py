@@ -33,7 +33,10 @@ def new_changes(feed: DataFrame) -> DataFrame:
 def _refresh_from_log(batch: DataFrame, batch_id: int, log_path: str, part_col: str,
                       table_path: str, rebuild) -> None:
     spark = batch.sparkSession
-    batch.write.mode("overwrite").partitionBy(part_col).parquet(f"{log_path}/batch_id={batch_id}")
+    # One file per touched partition and batch: clustering by the partition column first
+    # keeps every task from writing a small file into every partition folder.
+    (batch.repartition(F.col(part_col)).write.mode("overwrite").partitionBy(part_col)
+     .parquet(f"{log_path}/batch_id={batch_id}"))
     # Touched partitions: dates, days or hash buckets, a small bounded set per batch.
     touched = [r[0] for r in batch.select(part_col).distinct().collect()]
     if not touched:
