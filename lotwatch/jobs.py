@@ -273,6 +273,11 @@ def soldout_risk_forecast(spark, source_dir, run_time=DEFAULT_RUN_TIME) -> DataF
     return forecast.soldout_risk_forecast(t, p)
 
 
+def soldout_outlook_by_airport(spark, source_dir, run_time=DEFAULT_RUN_TIME) -> DataFrame:
+    t, p = _load(spark, source_dir, run_time)
+    return forecast.soldout_outlook_by_airport(t, p)
+
+
 def soldout_risk_backtest(spark, source_dir, run_time=DEFAULT_RUN_TIME,
                           split: str | None = None) -> DataFrame:
     t, p = _load(spark, source_dir, run_time)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from lotwatch.functions import is_status, utilization_denominator, utilization_pct
 from lotwatch.params import AlertParams, date_lit
-from lotwatch.plans.soldout import daily_availability
+from lotwatch.plans.soldout import daily_availability, distinct_airports
 from lotwatch.sources.tables import Tables
 
 BUCKETS = 11  # ten-point utilization buckets 0..9 and 100% as bucket 10
@@ -172,3 +172,26 @@ def soldout_risk_backtest(t: Tables, p: AlertParams, split: str | None = None,
                  F.avg((F.col("at_risk") == F.col("sold")).cast("double")).alias("accuracy"),
                  F.avg(((F.col("base_rate") >= F.lit(cutoff)) == F.col("sold")).cast("double"))
                  .alias("baseline_accuracy")))
+
+
+def soldout_outlook_by_airport(t: Tables, p: AlertParams, prior_days: float = 5.0,
+                               cutoff: float = 0.5) -> DataFrame:
+    """Per airport and coming date: the children counted, those already sold out, those
+    at risk of selling out, and the expected number sold out by the date (the sold-out
+    children plus the risks of the others). Each child-day counts once at every distinct
+    existing airport of its parent."""
+    today = p.today_date
+    history = child_days(t, p, end=today)
+    coming = child_days(t, p, start=today)
+    scored = score(coming.filter(~F.col("sold")), history, prior_days, cutoff)
+    sold = coming.filter(F.col("sold")).select(
+        "parent_id", "child_id", "slot_date", "sold", F.lit(1.0).alias("risk"),
+        F.lit(False).alias("at_risk"))
+    days = scored.select("parent_id", "child_id", "slot_date", "sold", "risk",
+                         "at_risk").unionByName(sold)
+    rows = days.join(distinct_airports(t), "parent_id")
+    return (rows.groupBy("place_id", "slot_date")
+            .agg(F.count(F.lit(1)).alias("children"),
+                 F.count(F.when(F.col("sold"), 1)).alias("soldout_children"),
+                 F.count(F.when(F.col("at_risk"), 1)).alias("at_risk_children"),
+                 F.sum("risk").alias("expected_soldout")))

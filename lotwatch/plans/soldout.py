@@ -169,7 +169,8 @@ def utilization_histogram(t: Tables, p: AlertParams) -> DataFrame:
     return rows.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("child_days"))
 
 
-def _distinct_airports(t: Tables) -> DataFrame:
+def distinct_airports(t: Tables) -> DataFrame:
+    """``(parent_id, place_id)``: each parent's distinct existing airports."""
     places = bounded_broadcast(t.place.select("place_id"))
     return (t.listing_place.select(F.col("listing_id").alias("parent_id"), "place_id").distinct()
             .join(places, "place_id", "inner"))
@@ -178,7 +179,7 @@ def _distinct_airports(t: Tables) -> DataFrame:
 def approx_utilization_quantiles(t: Tables, p: AlertParams, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of coming child-day utilization per airport
     (relative rank error ``1 / accuracy``), with the exact count of values."""
-    rows = coming_utilization(t, p).join(_distinct_airports(t), "parent_id")
+    rows = coming_utilization(t, p).join(distinct_airports(t), "parent_id")
     q = F.percentile_approx(F.col("utilization").cast("double"), [0.5, 0.9], accuracy)
     out = rows.groupBy("place_id").agg(F.count(F.lit(1)).alias("child_days"), q.alias("__q"))
     return out.select("place_id", "child_days", F.col("__q")[0].alias("p50"),
@@ -188,7 +189,7 @@ def approx_utilization_quantiles(t: Tables, p: AlertParams, accuracy: int = 1000
 def airport_capacity_by_date(t: Tables, p: AlertParams) -> DataFrame:
     """Total capacity and bookings of all children per airport and coming date."""
     daily = daily_availability(t, p, today=p.today_date).join(_children_with_parent(t), "listing_id")
-    rows = daily.join(_distinct_airports(t), "parent_id")
+    rows = daily.join(distinct_airports(t), "parent_id")
     return (rows.groupBy("place_id", "slot_date")
             .agg(F.count(F.lit(1)).alias("children"), F.sum("capacity").alias("capacity"),
                  F.sum("max_booked").alias("booked")))

@@ -30,7 +30,7 @@ def test_distinct_children_within_five_percent(bundle):
 
 def test_quantiles_fall_within_one_percent_of_rank(bundle):
     t, p = bundle
-    rows = (soldout.coming_utilization(t, p).join(soldout._distinct_airports(t), "parent_id")
+    rows = (soldout.coming_utilization(t, p).join(soldout.distinct_airports(t), "parent_id")
             .select("place_id", F.col("utilization").cast("double").alias("u")).collect())
     values = defaultdict(list)
     for r in rows:

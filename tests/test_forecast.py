@@ -92,3 +92,32 @@ def test_forecast_covers_every_coming_unsold_day(sf001):
     bad = out.filter((F.col("risk") < 0) | (F.col("risk") > 1) | (F.col("lead_days") < 0)
                      | (F.col("utilization") >= p.threshold_pct))
     assert bad.count() == 0
+
+
+def test_outlook_adds_up_the_forecast_per_airport(sf001):
+    t, p = sf001
+    from collections import defaultdict
+    from lotwatch.plans.soldout import distinct_airports
+
+    places = defaultdict(set)
+    for r in distinct_airports(t).collect():
+        places[r.parent_id].add(r.place_id)
+    want = defaultdict(lambda: [0, 0, 0, 0.0])
+    for r in forecast.child_days(t, p, start=p.today_date).filter(F.col("sold")).collect():
+        for place in places[r.parent_id]:
+            w = want[(place, r.slot_date)]
+            w[0] += 1
+            w[1] += 1
+            w[3] += 1.0
+    for r in forecast.soldout_risk_forecast(t, p).collect():
+        for place in places[r.parent_id]:
+            w = want[(place, r.slot_date)]
+            w[0] += 1
+            w[2] += int(r.at_risk)
+            w[3] += r.risk
+    got = {(r.place_id, r.slot_date): r for r in forecast.soldout_outlook_by_airport(t, p).collect()}
+    assert set(got) == set(want)
+    for key, (children, sold, at_risk, expected) in want.items():
+        r = got[key]
+        assert (r.children, r.soldout_children, r.at_risk_children) == (children, sold, at_risk)
+        assert r.expected_soldout == pytest.approx(expected)
