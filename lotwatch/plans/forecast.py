@@ -113,6 +113,12 @@ def prior_curve(history: DataFrame) -> DataFrame:
                                              F.lit(0.0)).alias("prior"))
 
 
+def _risk(reached, sold, prior_rate, prior_days: float):
+    """Shrunk share: ``(sold + k * prior) / (reached + k)``."""
+    return ((sold.cast("double") + F.lit(prior_days) * prior_rate)
+            / (reached.cast("double") + F.lit(prior_days)))
+
+
 def score(days: DataFrame, history: DataFrame, prior_days: float = 5.0,
           cutoff: float = 0.5) -> DataFrame:
     """Attach ``history_reached``, ``history_soldout``, ``prior``, ``risk`` and ``at_risk``
@@ -126,8 +132,7 @@ def score(days: DataFrame, history: DataFrame, prior_days: float = 5.0,
     reached = F.coalesce(F.col("__reached"), F.lit(0)).cast("long")
     sold = F.coalesce(F.col("__sold"), F.lit(0)).cast("long")
     prior_rate = F.coalesce(F.col("prior"), F.lit(0.0))
-    risk = ((sold.cast("double") + F.lit(prior_days) * prior_rate)
-            / (reached.cast("double") + F.lit(prior_days)))
+    risk = _risk(reached, sold, prior_rate, prior_days)
     return (out.select(*days.columns, reached.alias("history_reached"), sold.alias("history_soldout"),
                        prior_rate.alias("prior"), risk.alias("risk"))
             .withColumn("at_risk", F.col("risk") >= F.lit(cutoff)))
@@ -160,12 +165,22 @@ def soldout_risk_backtest(t: Tables, p: AlertParams, split: str | None = None,
         split = (dt.date.fromisoformat(p.today_date) - dt.timedelta(days=held_out_days)).isoformat()
     history = child_days(t, p, end=split)
     held = child_days(t, p, start=split, end=p.today_date)
-    blind = held.withColumn("bucket", F.lit(0))
-    scored = score(blind, history, prior_days, cutoff)
-    # At bucket 0 the prior is the all-children sold-out rate of the history: the
-    # baseline that ignores which child a day belongs to.
+    # Blind to the held-out bookings every day sits at bucket 0, where the prior is the
+    # all-children sold-out rate of the history: the baseline that ignores the child.
+    # It is one number, read once.
+    prior = prior_curve(history).filter(F.col("bucket") == 0).first()
+    base_rate = F.lit(prior["prior"] if prior else 0.0)
+    curves = (reach_curves(history).filter(F.col("bucket") == 0)
+              .select("child_id", F.col("reached").alias("__reached"),
+                      F.col("sold").alias("__sold")))
+    reached = F.coalesce(F.col("__reached"), F.lit(0))
+    sold = F.coalesce(F.col("__sold"), F.lit(0))
+    scored = (held.join(curves, "child_id", "left")
+              .select("sold", base_rate.alias("base_rate"),
+                      _risk(reached, sold, base_rate, prior_days).alias("risk"))
+              .withColumn("at_risk", F.col("risk") >= F.lit(cutoff)))
     y = F.col("sold").cast("double")
-    return (scored.withColumnRenamed("prior", "base_rate")
+    return (scored
             .agg(F.count(F.lit(1)).alias("days"),
                  F.avg((F.col("risk") - y) * (F.col("risk") - y)).alias("brier"),
                  F.avg((F.col("base_rate") - y) * (F.col("base_rate") - y)).alias("baseline_brier"),
