@@ -29,15 +29,14 @@ from lotwatch.params import AlertParams, date_lit
 from lotwatch.plans.soldout import daily_availability, distinct_airports
 from lotwatch.sources.tables import Tables
 
-BUCKETS = 11  # ten-point utilization buckets 0..9 and 100% as bucket 10
-
 FORECAST_COLUMNS = ["parent_id", "child_id", "slot_date", "lead_days", "capacity", "booked",
                     "utilization", "bucket", "history_reached", "history_soldout", "risk",
                     "at_risk"]
 
 
 def _bucket(booked: str, capacity: str):
-    """``floor(10 * booked / d)`` in integers, 0 when ``d`` is NULL or 0."""
+    """Ten-point utilization bucket ``floor(10 * booked / d)`` in integers: 0..9, and 10
+    for a full day; 0 when ``d`` is NULL or 0."""
     b = F.col(booked).cast("long")
     d = utilization_denominator(F.col(booked), F.col(capacity)).cast("long")
     return F.coalesce(F.when(d > 0, F.floor(b * 10 / d)), F.lit(0)).cast("int")
@@ -146,11 +145,10 @@ def soldout_risk_forecast(t: Tables, p: AlertParams, prior_days: float = 5.0,
     history = child_days(t, p, end=today)
     coming = child_days(t, p, start=today).filter(~F.col("sold"))
     scored = score(coming, history, prior_days, cutoff)
-    return scored.select(
-        "parent_id", "child_id", "slot_date",
-        F.datediff("slot_date", date_lit(today)).alias("lead_days"), "capacity", "booked",
-        utilization_pct("booked", "capacity").alias("utilization"), "bucket",
-        "history_reached", "history_soldout", "risk", "at_risk")
+    out = scored.select(
+        "*", F.datediff("slot_date", date_lit(today)).alias("lead_days"),
+        utilization_pct("booked", "capacity").alias("utilization"))
+    return out.select(*FORECAST_COLUMNS)
 
 
 def soldout_risk_backtest(t: Tables, p: AlertParams, split: str | None = None,
