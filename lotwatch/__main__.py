@@ -1,8 +1,8 @@
 """Run one job from the command line, for schedulers and ``spark-submit``:
 
     python -m lotwatch soldout_detail /data/catalogue /data/out/soldout
-    spark-submit --py-files lotwatch.zip lotwatch/__main__.py \
-        scheduled_alert_run /data/catalogue /data/alerts --run-time "2026-01-20 15:25:00"
+    spark-submit --py-files lotwatch.zip lotwatch/__main__.py scheduled_alert_run
+        /data/catalogue /data/alerts --run-time "2026-01-20 15:25:00"   (one line)
 
 The job reads the catalogue tables under ``source_dir`` and its result is written as
 Parquet to ``output`` (replacing it). ``scheduled_alert_run`` and
