@@ -33,17 +33,32 @@ def check_schema(name: str, df: DataFrame) -> DataFrame:
     return df.select(*[F.col(actual[f.name].name).alias(f.name) for f in declared.fields])
 
 
+# Folder partitioning of landed tables: the sold-out reports read availability from
+# today on, so a date-partitioned copy lets the scan skip every past date's folder.
+LANDING_PARTITIONS = {"availability": "slot_date"}
+
+
+def _read_landed(spark: SparkSession, name: str, path: str) -> DataFrame:
+    return (spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+            .select(*TABLE_SCHEMAS[name].fieldNames()))
+
+
 def land_snapshot(spark: SparkSession, source: Tables, output_root: str,
                   run_time: str) -> Tables:
     """Write every table as checked, unchanged (no row dropped, deduplicated or trimmed),
     under the run's folder, replacing an earlier landing of the same run. Returns the
-    landed tables."""
+    landed tables, in their declared column order."""
     landed = {}
     for name in TABLE_NAMES:
         df = check_schema(name, source.get(name))
         path = run_path(output_root, f"snapshot/{name}", run_time)
-        df.write.mode("overwrite").parquet(path)
-        landed[name] = spark.read.parquet(path)
+        part = LANDING_PARTITIONS.get(name)
+        if part:
+            # One folder per date, its rows clustered into few files.
+            df.repartition(F.col(part)).write.mode("overwrite").partitionBy(part).parquet(path)
+        else:
+            df.write.mode("overwrite").parquet(path)
+        landed[name] = _read_landed(spark, name, path)
     return Tables(**landed)
 
 
@@ -58,5 +73,6 @@ def landed_counts(landed: Tables) -> DataFrame:
 
 
 def read_snapshot(spark: SparkSession, output_root: str, run_time: str) -> Tables:
-    return Tables(**{name: spark.read.parquet(run_path(output_root, f"snapshot/{name}", run_time))
+    return Tables(**{name: _read_landed(spark, name,
+                                        run_path(output_root, f"snapshot/{name}", run_time))
                      for name in TABLE_NAMES})

@@ -61,3 +61,18 @@ def test_cutoffs_reach_the_scan(bundle):
     assert "EqualTo(attr_key,38)" in sold
     price = plan_text(pricing.price_update_detail(t, p))
     assert "GreaterThan(modified_at," in price
+
+
+def test_landed_availability_prunes_past_dates(spark, scratch):
+    from lotwatch.sources.snapshot import land_snapshot, read_snapshot
+
+    t = read_tables(spark, data_dir("odd"))
+    p = resolve_params(t.run_log)
+    land_snapshot(spark, t, scratch, p.run_time)
+    landed = read_snapshot(spark, scratch, p.run_time)
+    assert landed.availability.columns == t.availability.columns
+    key = lambda r: tuple((v is None, str(v)) for v in r)
+    assert sorted(landed.availability.collect(), key=key) == sorted(t.availability.collect(), key=key)
+    lines = [line for line in plan_text(soldout.soldout_detail(landed, p)).splitlines()
+             if line.startswith("PartitionFilters:")]
+    assert any("slot_date" in line and ">=" in line for line in lines), lines
