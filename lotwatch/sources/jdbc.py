@@ -47,21 +47,28 @@ def scan_table(spark: SparkSession, source: JdbcSource, name: str) -> DataFrame:
     """
     columns = ", ".join(TABLE_SCHEMAS[name].fieldNames())
     query = f"(SELECT {columns} FROM {source.dbtable(name)}) src"
-    reader = (spark.read.format("jdbc").option("url", source.url)
-              .option("fetchsize", source.fetch_size))
-    for key, value in source.properties.items():
-        reader = reader.option(key, value)
     key = PARTITION_COLUMNS.get(name)
     if key is None:
-        return reader.option("dbtable", query).load()
-    bounds = (reader.option("query", f"SELECT MIN({key}) AS lo, MAX({key}) AS hi "
-                                     f"FROM {source.dbtable(name)}").load().first())
+        return _reader(spark, source).option("dbtable", query).load()
+    bounds = (_reader(spark, source)
+              .option("query", f"SELECT MIN({key}) AS lo, MAX({key}) AS hi "
+                               f"FROM {source.dbtable(name)}").load().first())
     if bounds is None or bounds["lo"] is None:
-        return reader.option("dbtable", query).load()
-    return (reader.option("dbtable", query).option("partitionColumn", key)
+        return _reader(spark, source).option("dbtable", query).load()
+    return (_reader(spark, source).option("dbtable", query).option("partitionColumn", key)
             .option("lowerBound", int(bounds["lo"])).option("upperBound", int(bounds["hi"]) + 1)
             .option("numPartitions", source.num_partitions).load())
 
 
+def _reader(spark: SparkSession, source: JdbcSource):
+    """A new JDBC reader with the connection options. Each read takes its own: a reader
+    keeps every option set on it, and ``query`` and ``dbtable`` exclude each other."""
+    reader = (spark.read.format("jdbc").option("url", source.url)
+              .option("fetchsize", source.fetch_size))
+    for k, value in source.properties.items():
+        reader = reader.option(k, value)
+    return reader
+
+
 def read_jdbc_tables(spark: SparkSession, source: JdbcSource) -> Tables:
     return Tables(**{name: scan_table(spark, source, name) for name in TABLE_NAMES})
