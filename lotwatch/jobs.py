@@ -176,10 +176,10 @@ def latest_price_stream(spark, source_dir) -> DataFrame:
     return streams.read_latest_prices(spark, f"{root}/out")
 
 
-def listing_status_transitions(spark, landing_root) -> DataFrame:
+def listing_status_transitions(spark, landing_root, since: str | None = None) -> DataFrame:
     """Status changes between the successive snapshots landed under ``landing_root``
-    (the ``output_root`` of :func:`source_snapshot_load` or of the scheduled run)."""
-    snaps = transitions.read_listing_snapshots(spark, landing_root)
+    (the ``output_root`` of :func:`source_snapshot_load`), from the run ``since`` on."""
+    snaps = transitions.read_listing_snapshots(spark, landing_root, since)
     return transitions.status_transitions(snaps)
 
 

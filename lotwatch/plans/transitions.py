@@ -18,17 +18,25 @@ from pyspark.sql import functions as F
 
 from lotwatch.functions import normalized
 from lotwatch.operators.joins import bounded_broadcast
+from lotwatch.sources.sinks import run_token
 
 TRANSITION_COLUMNS = ["listing_id", "parent_id", "from_snapshot", "to_snapshot", "old_status",
                       "new_status", "change", "modified_at"]
 
 
-def read_listing_snapshots(spark: SparkSession, landing_root: str) -> DataFrame:
-    """Every landed copy of ``listing`` under ``landing_root``, with its run as a
-    ``snapshot_time`` (``timestamp_ntz``, local wall time of the run)."""
+def read_listing_snapshots(spark: SparkSession, landing_root: str,
+                           since: str | None = None) -> DataFrame:
+    """The landed copies of ``listing`` under ``landing_root``, with their run as a
+    ``snapshot_time`` (``timestamp_ntz``, local wall time of the run). With ``since``
+    (a run time), only runs at or after it are read: the filter is on the run folder
+    name, so the other copies are never listed for reading. Pass the previous run to
+    compare just the last two snapshots."""
     df = (spark.read.option("basePath", f"{landing_root.rstrip('/')}/snapshot/listing")
           .parquet(f"{landing_root.rstrip('/')}/snapshot/listing/run=*"))
     run = F.col("run").cast("string")
+    if since is not None:
+        # Run folder names sort as their times do (yyyyMMddTHHmmss).
+        df = df.filter(run >= F.lit(run_token(since)))
     return df.withColumn("snapshot_time",
                          F.to_timestamp_ntz(run, F.lit("yyyyMMdd'T'HHmmss"))).drop("run")
 
