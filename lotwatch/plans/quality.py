@@ -87,10 +87,16 @@ def conflicting_mode_flags(t: Tables, p: AlertParams) -> DataFrame:
     """Listings with the booking-mode attribute repeated, and whether the copies disagree."""
     flags = t.listing_attr.filter(F.col("attr_key") == F.lit(p.mode_attr_key))
     yes = F.coalesce(is_status("attr_value", p.yes_flag), F.lit(False))
-    return (flags.groupBy("listing_id")
-            .agg(F.count(F.lit(1)).alias("flag_rows"),
+    # Rows are counted per distinct value first (map-side), so a listing with very many
+    # flag rows reaches the final aggregate as one row per spelling; the value array is
+    # then rebuilt from the counts.
+    per_value = flags.groupBy("listing_id", "attr_value").agg(F.count(F.lit(1)).alias("n"))
+    repeated = F.when(F.col("attr_value").isNotNull(),
+                      F.array_repeat("attr_value", F.col("n").cast("int")))
+    return (per_value.groupBy("listing_id")
+            .agg(F.sum("n").alias("flag_rows"),
                  (F.bool_or(yes) & F.bool_or(~yes)).alias("conflicting"),
-                 F.array_sort(F.collect_list("attr_value")).alias("values"))
+                 F.array_sort(F.flatten(F.collect_list(repeated))).alias("values"))
             .filter(F.col("flag_rows") >= 2))
 
 
