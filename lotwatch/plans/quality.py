@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from lotwatch.functions import is_status
 from lotwatch.operators.joins import bounded_broadcast
-from lotwatch.session import materialize
 from lotwatch.params import AlertParams
 from lotwatch.sources.tables import Tables
 
@@ -133,14 +132,19 @@ def availability_quarantine(t: Tables) -> DataFrame:
 
 
 def split_availability(t: Tables, clean_path: str, quarantine_path: str) -> DataFrame:
-    """Write clean rows and quarantined rows (with reasons) as two tables, from one
-    tagged pass that is checkpointed so both tables see the same rows. Returns the
-    quarantined table as written."""
-    tagged = materialize(tag_availability(t))
+    """Write clean rows (the six columns, unchanged) and quarantined rows (with reasons)
+    as two tables and return the quarantined table as written.
+
+    Each table is one filtered pass over the source. Tagging is deterministic, so over
+    immutable files (Parquet, or a landed snapshot of a changing source) the two passes
+    split the same rows: every row lands in exactly one table. This reads the source
+    twice and writes it once, where materializing the tagged rows first would copy the
+    largest table an extra time."""
+    tagged = tag_availability(t)
     tagged.filter(F.size("reasons") == 0).select(*AVAILABILITY_COLUMNS) \
         .write.mode("overwrite").parquet(clean_path)
     tagged.filter(F.size("reasons") > 0).write.mode("overwrite").parquet(quarantine_path)
-    return tagged.sparkSession.read.parquet(quarantine_path)
+    return t.availability.sparkSession.read.parquet(quarantine_path)
 
 
 def invalid_schedules(t: Tables) -> DataFrame:
