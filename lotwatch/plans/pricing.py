@@ -48,6 +48,13 @@ def price_update_matches(t: Tables, changes: DataFrame) -> DataFrame:
     return place_bridge_join(m, t.listing_place, t.place, key="c_parent_id")
 
 
+def schedule_context(t: Tables) -> DataFrame:
+    """Every schedule's matches (child, parent, each base price row, each airport of the
+    parent), keyed by ``schedule_id``: what a price change of that schedule joins to.
+    Schedules without a full match are absent."""
+    return price_update_matches(t, t.schedule.select("schedule_id"))
+
+
 def _detail(t: Tables, p: AlertParams, changes: DataFrame) -> DataFrame:
     m = price_update_matches(t, changes)
     out = m.select("place_code", "place_name", F.col("c_listing_id").alias("child_id"),

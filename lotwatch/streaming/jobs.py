@@ -19,6 +19,7 @@ from lotwatch.operators.joins import schedule_availability_join
 from lotwatch.params import AlertParams
 from lotwatch.plans import pricing, soldout
 from lotwatch.sources.tables import Tables
+from lotwatch.session import materialize
 from lotwatch.streaming.common import read_stream, replace_partitions, run_available
 
 CHANGE_KEY = ["schedule_id", "price", "modified_at"]
@@ -51,10 +52,16 @@ def price_update_stream(spark: SparkSession, feed_path: str, t: Tables, p: Alert
                         output_path: str, checkpoint: str, available_now: bool = True):
     """Price update detail rows for every change of the feed, exactly once: each new
     distinct change is joined to the static catalogue (schedule, child, parent, base
-    prices, airports) and appended to the output table."""
+    prices, airports) and appended to the output table.
+
+    The catalogue side is joined once, when the query starts, into one table keyed by
+    schedule and materialized in the shared folder; each micro-batch then makes a
+    single join on ``schedule_id`` instead of re-reading five tables. A restart picks
+    up catalogue changes."""
+    context = materialize(pricing.schedule_context(t))
     changes = new_changes(read_stream(spark, "schedule_price", feed_path)).select(
         "schedule_id", F.col("price").alias("new_price"), "modified_at")
-    alerts = pricing.price_update_matches(t, changes).select(
+    alerts = changes.join(context, "schedule_id").select(
         "place_code", "place_name", F.col("c_listing_id").alias("child_id"),
         listing_label("p_name", "c_name").alias("label"), "starts_at", "ends_at",
         "base_price", "new_price",
