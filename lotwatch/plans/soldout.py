@@ -71,9 +71,12 @@ def soldout_rows(t: Tables, p: AlertParams, days: int | None = None) -> DataFram
     return soldout_from_daily(daily_availability(t, p, today=p.today_date, days=days), t, p)
 
 
-def soldout_from_daily(daily: DataFrame, t: Tables, p: AlertParams) -> DataFrame:
-    """The sold-out rows of already rolled-up child-days (``daily_availability`` rows)."""
-    rows = rollup_enrich_join(daily, soldout_children(t, p), "listing_id", "child_id")
+def soldout_from_daily(daily: DataFrame, t: Tables, p: AlertParams,
+                       children: DataFrame | None = None) -> DataFrame:
+    """The sold-out rows of already rolled-up child-days (``daily_availability`` rows).
+    ``children`` is :func:`soldout_children`, when the caller holds it already."""
+    dims = children if children is not None else soldout_children(t, p)
+    rows = rollup_enrich_join(daily, dims, "listing_id", "child_id")
     yes = is_status("mode_flag", p.yes_flag)
     rows = rows.select("place_id", "place_code", "place_name", "parent_id", "child_id", "label",
                        "capacity",

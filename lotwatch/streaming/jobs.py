@@ -147,12 +147,16 @@ def soldout_stream(spark: SparkSession, availability_path: str, t: Tables, p: Al
     root = output_root.rstrip("/")
     slots = soldout.bookable_slots(read_stream(spark, "availability", availability_path), p,
                                    p.today_date)
+    # The catalogue side is derived once per query start (and materialized in the shared
+    # folder), not again in every batch's rebuild.
+    owners = materialize(t.schedule.select("schedule_id", "listing_id"))
+    children = materialize(soldout.soldout_children(t, p))
 
     def rebuild(history: DataFrame, touched) -> DataFrame:
         per_schedule = merge_slot_extremes(history, ["schedule_id", "slot_date"], count_rows=True)
-        daily = merge_slot_extremes(schedule_availability_join(per_schedule, t.schedule),
+        daily = merge_slot_extremes(schedule_availability_join(per_schedule, owners),
                                     ["listing_id", "slot_date"], count_rows=True)
-        rows = (soldout.soldout_from_daily(daily, t, p).select(*soldout.DETAIL_COLUMNS)
+        rows = (soldout.soldout_from_daily(daily, t, p, children).select(*soldout.DETAIL_COLUMNS)
                 .withColumn("present", F.lit(True)))
         markers = spark.createDataFrame([(d,) for d in touched], "soldout_date date")
         for name, field in zip(soldout.DETAIL_COLUMNS, rows.schema.fields):
