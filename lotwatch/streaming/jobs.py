@@ -1,11 +1,13 @@
 """The streaming jobs: price alerts emitted once per change, the sold-out detail kept
 current while availability arrives, hourly change counts and a current-price table.
 
-Jobs that maintain a table use ``foreachBatch`` with an append-only log of per-batch
-partial aggregates: each batch overwrites its own log folder (so a replayed batch is
-idempotent), then only the table partitions the batch touched are rebuilt from the log
-and replaced. The partial aggregates (max, min, sums) merge in any order, so the table
-does not depend on arrival order or batch boundaries.
+The hourly counts and the sold-out detail keep their tables with ``foreachBatch`` and
+an append-only log of per-batch partial aggregates: each batch overwrites its own log
+folder (so a replayed batch is idempotent), then only the table partitions the batch
+touched are rebuilt from the log and replaced. The partial aggregates (max, min, sums)
+merge in any order, so the table does not depend on arrival order or batch boundaries.
+The current-price table instead keeps its running values in the query's state store
+and upserts the changed rows (see :func:`latest_price_stream`).
 """
 
 from __future__ import annotations
@@ -20,7 +22,8 @@ from lotwatch.params import AlertParams
 from lotwatch.plans import pricing, soldout
 from lotwatch.sources.tables import Tables
 from lotwatch.session import materialize
-from lotwatch.streaming.common import read_stream, replace_partitions, run_available
+from lotwatch.streaming.common import (read_stream, replace_partitions, run_available,
+                                       upsert_by_bucket)
 
 CHANGE_KEY = ["schedule_id", "price", "modified_at"]
 
@@ -110,22 +113,29 @@ LATEST_BUCKETS = 64
 def latest_price_stream(spark: SparkSession, feed_path: str, output_root: str,
                         checkpoint: str, available_now: bool = True):
     """Current price per schedule, upserted from each batch of new changes: the later
-    time wins, then the greater non-NULL price; ``changes`` counts distinct changes."""
-    root = output_root.rstrip("/")
+    time wins, then the greater non-NULL price; ``changes`` counts distinct changes.
+
+    The current value per schedule is a streaming aggregation, kept in the query's state
+    store, so each micro-batch emits (update mode) the full current row of just the
+    schedules it changed. Those rows replace the stored ones in the hash buckets they
+    touch. Both fields only grow, so the merge keeps the larger of the stored and the
+    emitted row: a replayed batch rewrites the same values, and a batch costs the size
+    of the buckets it touches, not of the feed's history."""
+    table = f"{output_root.rstrip('/')}/table"
     changes = new_changes(read_stream(spark, "schedule_price", feed_path))
+    current = (changes.groupBy("schedule_id")
+               .agg(F.max(F.struct("modified_at", "price")).alias("latest"),
+                    F.count(F.lit(1)).alias("changes")))
 
-    def rebuild(history: DataFrame, touched) -> DataFrame:
-        return (history.groupBy("bucket", "schedule_id")
-                .agg(F.max("latest").alias("latest"), F.sum("changes").cast("long").alias("changes")))
+    def merge(rows: DataFrame) -> DataFrame:
+        return (rows.groupBy("schedule_id")
+                .agg(F.max("latest").alias("latest"), F.max("changes").alias("changes")))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        partial = (batch.groupBy("schedule_id")
-                   .agg(F.max(F.struct("modified_at", "price")).alias("latest"),
-                        F.count(F.lit(1)).alias("changes"))
-                   .withColumn("bucket", F.pmod(F.xxhash64("schedule_id"), F.lit(LATEST_BUCKETS))))
-        _refresh_from_log(partial, batch_id, f"{root}/log", "bucket", f"{root}/table", rebuild)
+        upsert_by_bucket(spark, batch, table, "schedule_id", merge, LATEST_BUCKETS)
 
-    return run_available(changes.writeStream.foreachBatch(per_batch), checkpoint, available_now)
+    writer = current.writeStream.outputMode("update").foreachBatch(per_batch)
+    return run_available(writer, checkpoint, available_now)
 
 
 def read_latest_prices(spark: SparkSession, output_root: str) -> DataFrame:

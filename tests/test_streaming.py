@@ -102,3 +102,19 @@ def test_rate_stream_counts_each_change_once(spark, source, scratch):
 def test_params_default_today(source):
     _, p = source
     assert isinstance(p, AlertParams) and p.today_date == "2026-01-20"
+
+
+def test_bucket_upsert_is_idempotent(spark, scratch):
+    from lotwatch.streaming.common import upsert_by_bucket
+
+    def merge(rows):
+        return rows.groupBy("k").agg(F.max("v").alias("v"))
+
+    path = f"{scratch}/table"
+    first = spark.createDataFrame([(1, 10), (2, 20), (3, 30)], "k long, v long")
+    upsert_by_bucket(spark, first, path, "k", merge, buckets=4)
+    update = spark.createDataFrame([(2, 25)], "k long, v long")
+    upsert_by_bucket(spark, update, path, "k", merge, buckets=4)
+    upsert_by_bucket(spark, update, path, "k", merge, buckets=4)  # the same batch again
+    got = sorted((r.k, r.v) for r in spark.read.parquet(path).collect())
+    assert got == [(1, 10), (2, 25), (3, 30)]
