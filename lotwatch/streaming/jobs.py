@@ -1,13 +1,14 @@
 """The streaming jobs: price alerts emitted once per change, the sold-out detail kept
 current while availability arrives, hourly change counts and a current-price table.
 
-The hourly counts and the sold-out detail keep their tables with ``foreachBatch`` and
-an append-only log of per-batch partial aggregates: each batch overwrites its own log
-folder (so a replayed batch is idempotent), then only the table partitions the batch
-touched are rebuilt from the log and replaced. The partial aggregates (max, min, sums)
+The hourly counts keep their table with ``foreachBatch`` and an append-only log of
+per-batch partial aggregates: each batch overwrites its own log folder (so a replayed
+batch is idempotent), then only the table partitions the batch touched are rebuilt
+from the log and replaced. The partial aggregates (counts per window and schedule)
 merge in any order, so the table does not depend on arrival order or batch boundaries.
-The current-price table instead keeps its running values in the query's state store
-and upserts the changed rows (see :func:`latest_price_stream`).
+The current-price table and the sold-out detail instead keep their running values in
+the query's state store and replace the changed rows (see :func:`latest_price_stream`
+and :func:`soldout_stream`).
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from lotwatch.params import AlertParams
 from lotwatch.plans import pricing, soldout
 from lotwatch.sources.tables import Tables
 from lotwatch.session import materialize
-from lotwatch.streaming.common import (read_stream, replace_partitions, run_available,
-                                       upsert_by_bucket)
+from lotwatch.streaming.common import (path_exists, read_stream, replace_partitions,
+                                       run_available, upsert_by_bucket)
 
 CHANGE_KEY = ["schedule_id", "price", "modified_at"]
 
@@ -150,22 +151,27 @@ def soldout_stream(spark: SparkSession, availability_path: str, t: Tables, p: Al
                    output_root: str, checkpoint: str, available_now: bool = True):
     """The sold-out detail kept current while availability rows arrive.
 
-    Each batch logs its per-schedule, per-date slot extremes; the dates it touched are
-    rolled up again from the log and their sold-out rows replaced. Every rebuilt date
-    also gets a marker row (``present`` false), so a date whose rows all dropped out is
-    still replaced."""
+    The slot extremes per schedule and date (max capacity, min and max booked and
+    available) are a streaming aggregation held in the query's state store, so each
+    micro-batch emits (update mode) the full current extremes of just the schedule-days
+    it changed, however often a sensor re-reports a slot. Those rows replace the stored
+    ones in a table partitioned by date, and the sold-out rows of the touched dates are
+    rebuilt from it. Every rebuilt date also gets a marker row (``present`` false), so a
+    date whose rows all dropped out is still replaced. A replayed batch writes the same
+    values again."""
     root = output_root.rstrip("/")
+    extremes_path, table_path = f"{root}/extremes", f"{root}/table"
     slots = soldout.bookable_slots(read_stream(spark, "availability", availability_path), p,
                                    p.today_date)
+    current = slot_extremes(slots, ["schedule_id", "slot_date"])
     # The catalogue side is derived once per query start (and materialized in the shared
     # folder), not again in every batch's rebuild.
     owners = materialize(t.schedule.select("schedule_id", "listing_id"))
     children = materialize(soldout.soldout_children(t, p))
 
-    def rebuild(history: DataFrame, touched) -> DataFrame:
-        per_schedule = merge_slot_extremes(history, ["schedule_id", "slot_date"], count_rows=True)
-        daily = merge_slot_extremes(schedule_availability_join(per_schedule, owners),
-                                    ["listing_id", "slot_date"], count_rows=True)
+    def rebuild(extremes: DataFrame, touched) -> DataFrame:
+        daily = merge_slot_extremes(schedule_availability_join(extremes, owners),
+                                    ["listing_id", "slot_date"])
         rows = (soldout.soldout_from_daily(daily, t, p, children).select(*soldout.DETAIL_COLUMNS)
                 .withColumn("present", F.lit(True)))
         markers = spark.createDataFrame([(d,) for d in touched], "soldout_date date")
@@ -176,10 +182,22 @@ def soldout_stream(spark: SparkSession, availability_path: str, t: Tables, p: Al
         return rows.unionByName(markers).withColumn("slot_date", F.col("soldout_date"))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        partial = slot_extremes(batch, ["schedule_id", "slot_date"], count_rows=True)
-        _refresh_from_log(partial, batch_id, f"{root}/log", "slot_date", f"{root}/table", rebuild)
+        # Touched dates: a bounded set (the coming dates of the calendar).
+        touched = [r[0] for r in batch.select("slot_date").distinct().collect()]
+        if not touched:
+            return
+        merged = batch
+        if path_exists(spark, extremes_path):
+            kept = (spark.read.parquet(extremes_path).filter(F.col("slot_date").isin(touched))
+                    .join(batch.select("schedule_id", "slot_date"),
+                          ["schedule_id", "slot_date"], "left_anti"))
+            merged = kept.unionByName(batch)
+        merged = materialize(merged)
+        replace_partitions(merged, extremes_path, "slot_date")
+        replace_partitions(rebuild(merged, touched), table_path, "slot_date")
 
-    return run_available(slots.writeStream.foreachBatch(per_batch), checkpoint, available_now)
+    writer = current.writeStream.outputMode("update").foreachBatch(per_batch)
+    return run_available(writer, checkpoint, available_now)
 
 
 def read_soldout_table(spark: SparkSession, output_root: str) -> DataFrame:
