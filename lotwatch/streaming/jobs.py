@@ -1,14 +1,12 @@
 """The streaming jobs: price alerts emitted once per change, the sold-out detail kept
 current while availability arrives, hourly change counts and a current-price table.
 
-The hourly counts keep their table with ``foreachBatch`` and an append-only log of
-per-batch partial aggregates: each batch overwrites its own log folder (so a replayed
-batch is idempotent), then only the table partitions the batch touched are rebuilt
-from the log and replaced. The partial aggregates (counts per window and schedule)
-merge in any order, so the table does not depend on arrival order or batch boundaries.
-The current-price table and the sold-out detail instead keep their running values in
-the query's state store and replace the changed rows (see :func:`latest_price_stream`
-and :func:`soldout_stream`).
+Streams that keep a table hold their running values in the query's state store (a
+streaming aggregation in update mode): each micro-batch emits the full current values of
+just the keys it changed, and ``foreachBatch`` replaces those rows in a table
+partitioned by day or hash bucket, then recomputes the outputs of the touched
+partitions. Replacing full values makes a replayed batch idempotent, and a batch costs
+the partitions it touches, not the stream's history.
 """
 
 from __future__ import annotations
@@ -35,21 +33,6 @@ def new_changes(feed: DataFrame) -> DataFrame:
     return feed.filter(F.col("modified_at").isNotNull()).dropDuplicates(CHANGE_KEY)
 
 
-def _refresh_from_log(batch: DataFrame, batch_id: int, log_path: str, part_col: str,
-                      table_path: str, rebuild) -> None:
-    spark = batch.sparkSession
-    # One file per touched partition and batch: clustering by the partition column first
-    # keeps every task from writing a small file into every partition folder.
-    (batch.repartition(F.col(part_col)).write.mode("overwrite").partitionBy(part_col)
-     .parquet(f"{log_path}/batch_id={batch_id}"))
-    # Touched partitions: dates, days or hash buckets, a small bounded set per batch.
-    touched = [r[0] for r in batch.select(part_col).distinct().collect()]
-    if not touched:
-        return
-    history = spark.read.parquet(log_path).filter(F.col(part_col).isin(touched))
-    replace_partitions(rebuild(history, touched), table_path, part_col)
-
-
 # ------------------------------------------------------------------- price alerts
 
 def price_update_stream(spark: SparkSession, feed_path: str, t: Tables, p: AlertParams,
@@ -79,24 +62,41 @@ def price_update_stream(spark: SparkSession, feed_path: str, t: Tables, p: Alert
 def price_change_rate_stream(spark: SparkSession, feed_path: str, output_root: str,
                              checkpoint: str, available_now: bool = True):
     """Hourly (UTC) counts of distinct changes and distinct schedules, kept current per
-    window. The log holds per-batch ``(window, schedule, changes)`` partials."""
+    window.
+
+    The count per window and schedule is a streaming aggregation held in the query's
+    state store, so each micro-batch emits (update mode) the current count of just the
+    pairs it changed. Those rows replace the stored pairs in a table partitioned by
+    day, and the windows of the touched days are recounted from it; a replayed batch
+    writes the same values again."""
     root = output_root.rstrip("/")
+    pairs_path, table_path = f"{root}/pairs", f"{root}/table"
     changes = new_changes(read_stream(spark, "schedule_price", feed_path))
-    windows = changes.select("schedule_id",
-                             F.date_trunc("hour", "modified_at").cast("timestamp_ntz")
-                             .alias("window_start"))
-
-    def rebuild(history: DataFrame, touched) -> DataFrame:
-        return (history.groupBy("window_day", "window_start")
-                .agg(F.sum("n").cast("long").alias("changes"),
-                     F.countDistinct("schedule_id").alias("schedules")))
+    pairs = (changes.groupBy(F.date_trunc("hour", "modified_at").cast("timestamp_ntz")
+                             .alias("window_start"), "schedule_id")
+             .agg(F.count(F.lit(1)).alias("n")))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        partial = (batch.groupBy("window_start", "schedule_id").agg(F.count(F.lit(1)).alias("n"))
-                   .withColumn("window_day", F.to_date("window_start")))
-        _refresh_from_log(partial, batch_id, f"{root}/log", "window_day", f"{root}/table", rebuild)
+        batch = batch.withColumn("window_day", F.to_date("window_start"))
+        # Touched days: a small set per batch (late changes add a few old days).
+        touched = [r[0] for r in batch.select("window_day").distinct().collect()]
+        if not touched:
+            return
+        merged = batch
+        if path_exists(spark, pairs_path):
+            kept = (spark.read.parquet(pairs_path).filter(F.col("window_day").isin(touched))
+                    .join(batch.select("window_start", "schedule_id"),
+                          ["window_start", "schedule_id"], "left_anti"))
+            merged = kept.unionByName(batch)
+        merged = materialize(merged)
+        replace_partitions(merged, pairs_path, "window_day")
+        counts = (merged.groupBy("window_day", "window_start")
+                  .agg(F.sum("n").cast("long").alias("changes"),
+                       F.count(F.lit(1)).alias("schedules")))
+        replace_partitions(counts, table_path, "window_day")
 
-    return run_available(windows.writeStream.foreachBatch(per_batch), checkpoint, available_now)
+    writer = pairs.writeStream.outputMode("update").foreachBatch(per_batch)
+    return run_available(writer, checkpoint, available_now)
 
 
 def read_change_rates(spark: SparkSession, output_root: str) -> DataFrame:
