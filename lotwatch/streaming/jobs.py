@@ -112,7 +112,8 @@ LATEST_BUCKETS = 64
 
 
 def latest_price_stream(spark: SparkSession, feed_path: str, output_root: str,
-                        checkpoint: str, available_now: bool = True):
+                        checkpoint: str, available_now: bool = True,
+                        buckets: int = LATEST_BUCKETS):
     """Current price per schedule, upserted from each batch of new changes: the later
     time wins, then the greater non-NULL price; ``changes`` counts distinct changes.
 
@@ -121,7 +122,8 @@ def latest_price_stream(spark: SparkSession, feed_path: str, output_root: str,
     schedules it changed. Those rows replace the stored ones in the hash buckets they
     touch. Both fields only grow, so the merge keeps the larger of the stored and the
     emitted row: a replayed batch rewrites the same values, and a batch costs the size
-    of the buckets it touches, not of the feed's history."""
+    of the buckets it touches, not of the feed's history. More ``buckets`` make the
+    buckets a small batch touches smaller; keep the number fixed for a table's life."""
     table = f"{output_root.rstrip('/')}/table"
     changes = new_changes(read_stream(spark, "schedule_price", feed_path))
     current = (changes.groupBy("schedule_id")
@@ -133,7 +135,7 @@ def latest_price_stream(spark: SparkSession, feed_path: str, output_root: str,
                 .agg(F.max("latest").alias("latest"), F.max("changes").alias("changes")))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_bucket(spark, batch, table, "schedule_id", merge, LATEST_BUCKETS)
+        upsert_by_bucket(spark, batch, table, "schedule_id", merge, buckets)
 
     writer = current.writeStream.outputMode("update").foreachBatch(per_batch)
     return run_available(writer, checkpoint, available_now)
