@@ -37,6 +37,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("source_dir", help="folder holding <table>.parquet")
     parser.add_argument("output", help="Parquet folder for the result (or output root)")
     parser.add_argument("--run-time", help="local wall time of the run, yyyy-MM-dd HH:mm:ss")
+    parser.add_argument("--land-sources", action="store_true",
+                        help="scheduled_alert_run: land the sources first and read that copy")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"lotwatch-{args.job}").getOrCreate()
@@ -44,6 +46,8 @@ def main(argv: list[str] | None = None) -> int:
     kwargs = {}
     if args.run_time and "run_time" in inspect.signature(fn).parameters:
         kwargs["run_time"] = args.run_time
+    if args.land_sources:
+        kwargs["land_sources"] = True
     if args.job in ROOTED:
         kwargs["output_root"] = args.output
         fn(spark, args.source_dir, **kwargs).show(truncate=False)

@@ -120,10 +120,10 @@ def price_update_export(spark, source_dir, run_time=DEFAULT_RUN_TIME) -> DataFra
 
 
 def scheduled_alert_run(spark, source_dir, run_time=DEFAULT_RUN_TIME,
-                        output_root: str | None = None) -> DataFrame:
-    t = read_tables(spark, source_dir)
+                        output_root: str | None = None, land_sources: bool = False) -> DataFrame:
+    t = read_tables(spark, source_dir, declared=not land_sources)
     root = output_root or fresh_dir(spark, "alert_run")
-    return runs.scheduled_alert_run(spark, t, root, run_time)
+    return runs.scheduled_alert_run(spark, t, root, run_time, land_sources=land_sources)
 
 
 def source_snapshot_load(spark, source_dir, run_time=DEFAULT_RUN_TIME,

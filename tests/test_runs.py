@@ -77,3 +77,11 @@ def test_snapshot_lands_every_row_and_rejects_wrong_types(spark, source, scratch
     wrong = source.replace(place=source.place.withColumn("place_id", F.col("place_id").cast("string")))
     with pytest.raises(SchemaMismatch):
         land_snapshot(spark, wrong, scratch, RUN)
+
+
+def test_run_over_landed_sources_gives_the_same_reports(spark, source, scratch):
+    direct = runs.scheduled_alert_run(spark, source, f"{scratch}/direct", RUN).first()
+    landed = runs.scheduled_alert_run(spark, source, f"{scratch}/landed", RUN,
+                                      land_sources=True).first()
+    assert tuple(landed) == tuple(direct)
+    assert os.path.isdir(sinks.run_path(f"{scratch}/landed", "snapshot/availability", RUN))
