@@ -132,8 +132,9 @@ def score(days: DataFrame, history: DataFrame, prior_days: float = 5.0,
     sold = F.coalesce(F.col("__sold"), F.lit(0)).cast("long")
     prior_rate = F.coalesce(F.col("prior"), F.lit(0.0))
     risk = _risk(reached, sold, prior_rate, prior_days)
-    return (out.select(*days.columns, reached.alias("history_reached"), sold.alias("history_soldout"),
-                       prior_rate.alias("prior"), risk.alias("risk"))
+    return (out.select(*days.columns, reached.alias("history_reached"),
+                       sold.alias("history_soldout"), prior_rate.alias("prior"),
+                       risk.alias("risk"))
             .withColumn("at_risk", F.col("risk") >= F.lit(cutoff)))
 
 
@@ -160,7 +161,8 @@ def soldout_risk_backtest(t: Tables, p: AlertParams, split: str | None = None,
     (bucket 0), and compare with predicting the all-children sold-out rate. One row:
     ``days, brier, baseline_brier, accuracy, baseline_accuracy``."""
     if split is None:
-        split = (dt.date.fromisoformat(p.today_date) - dt.timedelta(days=held_out_days)).isoformat()
+        today = dt.date.fromisoformat(p.today_date)
+        split = (today - dt.timedelta(days=held_out_days)).isoformat()
     history = child_days(t, p, end=split)
     held = child_days(t, p, start=split, end=p.today_date)
     # Blind to the held-out bookings every day sits at bucket 0, where the prior is the
@@ -172,10 +174,10 @@ def soldout_risk_backtest(t: Tables, p: AlertParams, split: str | None = None,
               .select("child_id", F.col("reached").alias("__reached"),
                       F.col("sold").alias("__sold")))
     reached = F.coalesce(F.col("__reached"), F.lit(0))
-    sold = F.coalesce(F.col("__sold"), F.lit(0))
+    sold_before = F.coalesce(F.col("__sold"), F.lit(0))
     scored = (held.join(curves, "child_id", "left")
               .select("sold", base_rate.alias("base_rate"),
-                      _risk(reached, sold, base_rate, prior_days).alias("risk"))
+                      _risk(reached, sold_before, base_rate, prior_days).alias("risk"))
               .withColumn("at_risk", F.col("risk") >= F.lit(cutoff)))
     y = F.col("sold").cast("double")
     return (scored
