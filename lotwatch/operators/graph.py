@@ -76,6 +76,33 @@ def chain_roots(nodes: DataFrame, id_col: str = "listing_id",
         F.when(F.col("done"), F.col("ends")).otherwise(F.lit("cycle")).alias("ends"))
 
 
+def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """Connected components of an undirected graph of ``(left, right)`` edges.
+
+    Returns ``(id, component)``, one row for every node of an edge between two different
+    nodes; ``component`` is the least id of the component. Each round links every node's
+    larger neighbours, then its smaller ones, to the least of them. The number of edges does
+    not grow, and the rounds grow with the logarithm of the longest path.
+    """
+    e = _cut(edges.select(F.greatest(left, right).alias("u"), F.least(left, right).alias("v"))
+             .filter(F.col("u") != F.col("v")).distinct())
+    state = None
+    while True:
+        both = e.union(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = (both.join(least, "u").filter(F.col("v") > F.col("u"))
+                 .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        e = _cut(large.join(least, "u").select(
+            F.explode(F.array(F.struct(F.col("v").alias("u"), F.col("m").alias("v")),
+                              F.struct(F.col("u"), F.col("m").alias("v")))).alias("e"))
+            .select("e.u", "e.v").filter(F.col("u") != F.col("v")).distinct())
+        before, state = state, e.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
+        if state == before:
+            roots = e.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct()
+            return e.select(F.col("u").alias("id"), F.col("v").alias("component")).union(roots)
+
+
 def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """Connected components of a bipartite graph given as ``(left, right)`` edges.
 
