@@ -117,3 +117,8 @@ def shingle_hashes(words: np.ndarray, before: np.ndarray, n: int) -> tuple[np.nd
     np.add.at(keep, before[:-1][count > 0], 1)
     np.add.at(keep, (before[:-1] + count)[count > 0], -1)
     return mix(run[np.cumsum(keep[:-1]) > 0]), bounds
+
+
+def byte_codes(data: np.ndarray) -> np.ndarray:
+    """The random 64-bit code of each byte."""
+    return _CODES[data]
