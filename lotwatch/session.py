@@ -62,3 +62,11 @@ def materialize(df: DataFrame) -> DataFrame:
         return cached.checkpoint(eager=True)
     finally:
         cached.unpersist()
+
+
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a table in a new folder under the shared folder and read it back:
+    cuts the lineage like :func:`materialize`, and holds nothing in the executors' memory."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
