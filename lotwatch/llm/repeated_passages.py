@@ -179,8 +179,9 @@ def _remove(length: int):
 
 def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """For ``(ref, text)`` rows, every stretch of starts of repeated strings: ``(ref, first,
-    last)``, in bytes from the text's start. Rows that share a ref must have equal texts."""
-    found = texts.mapInArrow(_find(length),
+    last)``, in bytes from the text's start. Rows that share a ref must have equal texts. Other
+    columns are carried along, so a caller's own join of ``texts`` on ref reuses their shuffle."""
+    found = texts.select("ref", "text").mapInArrow(_find(length),
                              "anchor long, stretch long, ref long, first int, last int")
     shared = (found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("stretch").alias("a"),
                                           F.max("stretch").alias("b"))
@@ -218,7 +219,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         F.xxhash64(F.col(id_col), F.col(text_col)).alias("ref"),
         F.struct(*[F.col(f"`{c}`") for c in named.columns if c != text_col]).alias("row"),
         F.coalesce(text_col, F.lit("")).alias("text"))
-    spans = (repeated_spans(texts.select("ref", "text"), length).groupBy("ref")
+    spans = (repeated_spans(texts, length).groupBy("ref")
              .agg(F.collect_list(F.struct("first", "last")).alias("spans")))
     row_type = texts.schema["row"].dataType.simpleString()
     cut = texts.join(spans, "ref", "left").select("row", "text", "spans").mapInArrow(
