@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 from pyspark.sql.window import Window
 
 from lotwatch.llm.textbytes import column_bytes, word_spans
@@ -27,7 +28,7 @@ ROWS_PER_SLICE = 500
 MAX_SLICES = 1 << 16
 
 
-@F.arrow_udf("long")
+@F.arrow_udf(LongType())
 def word_count(text: pa.Array) -> pa.Array:
     """The number of words of a text, 0 for NULL."""
     return pa.array(np.diff(word_spans(*column_bytes(text))[2]))
