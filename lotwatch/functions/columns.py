@@ -84,7 +84,9 @@ def text_of(c, data_type: DataType | None = None) -> Column:
     """Render one field as text: timestamps ``yyyy-MM-dd HH:mm:ss``, dates ``yyyy-MM-dd``,
     decimals at their scale, NULL as ``None``."""
     c = _col(c)
-    if isinstance(data_type, (TimestampNTZType, TimestampType)):
+    if isinstance(data_type, TimestampNTZType):
+        text = F.substring(c.cast("string"), 1, 19)  # date_format would pass through the session's zone
+    elif isinstance(data_type, TimestampType):
         text = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
     elif isinstance(data_type, DateType):
         text = F.date_format(c, "yyyy-MM-dd")

@@ -1,5 +1,5 @@
 """Iterative graph walks over DataFrames: chain roots by pointer jumping and connected
-components by min-label propagation.
+components by linking neighbours to the least of them.
 
 Each round is one distributed join; the driver only decides when to stop, from one small
 aggregate per round. State is checkpointed to the shared folder every round so lineage
@@ -26,9 +26,9 @@ def chain_roots(nodes: DataFrame, id_col: str = "listing_id",
     reached), ``missing`` (a parent id naming no node; ``root_id`` is the last existing
     node) or ``cycle`` (a node is revisited; ``root_id`` is the least id on the loop and
     ``depth`` NULL). Pointer jumping doubles the covered path length every round, so a
-    chain of length L resolves in about log2(L) rounds. Nodes still open when every open
-    pointer spans at least as many steps as there are open nodes must lie on or behind a
-    loop, because a path without repeats through open nodes cannot be that long.
+    chain of length L resolves in about log2(L) rounds. When a round finishes no node and
+    every open pointer spans at least as many steps as there are open nodes, those nodes
+    lie on or behind a loop: a path without repeats through open nodes is never that long.
     """
     edges = nodes.select(F.col(id_col).alias("id"), F.col(parent_col).alias("parent"))
     known = edges.select(F.col("id").alias("parent"), F.lit(True).alias("parent_exists"))
@@ -44,12 +44,13 @@ def chain_roots(nodes: DataFrame, id_col: str = "listing_id",
         F.when(terminal, F.lit(0)).cast("long").alias("depth"),
         F.when(F.col("parent").isNull(), F.lit("root"))
          .when(terminal, F.lit("missing")).alias("ends"))
-    state = _cut(state)
+    state, was_open = _cut(state), None
     while True:
         stats = (state.filter(~F.col("done"))
                  .agg(F.count(F.lit(1)).alias("open"), F.min("dist").alias("shortest")).first())
-        if stats["open"] == 0 or stats["shortest"] >= stats["open"]:
+        if stats["open"] == 0 or (stats["open"] == was_open and stats["shortest"] >= stats["open"]):
             break
+        was_open = stats["open"]
         a = state.select(F.col("id").alias("anc"), F.col("anc").alias("a_anc"),
                          F.col("dist").alias("a_dist"), F.col("pmin").alias("a_pmin"),
                          F.col("done").alias("a_done"), F.col("root").alias("a_root"),
@@ -106,20 +107,11 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
 def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """Connected components of a bipartite graph given as ``(left, right)`` edges.
 
-    Returns ``(right, label)`` where ``label`` is the least ``right`` id in the
-    component. Labels propagate right -> left -> right until no label changes; each
-    round is two aggregations and a join over the edge list.
+    Returns ``(right, label)`` where ``label`` is the least ``right`` id in the component. Each
+    ``left`` node links its ``right`` nodes to the least of them.
     """
-    e = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct()
-    e = _cut(e)
-    labels = _cut(e.select("r").distinct().withColumn("label", F.col("r")))
-    while True:
-        left_labels = (e.join(labels, "r").groupBy("l").agg(F.min("label").alias("label")))
-        proposed = (e.join(left_labels, "l").groupBy("r").agg(F.min("label").alias("proposed")))
-        updated = (labels.join(proposed, "r", "left")
-                   .select("r", F.least("label", F.coalesce("proposed", "label")).alias("label"),
-                           (F.col("proposed") < F.col("label")).alias("changed")))
-        updated = _cut(updated)
-        if updated.filter(F.col("changed")).limit(1).count() == 0:
-            return updated.select(F.col("r").alias(right), "label")
-        labels = updated.select("r", "label")
+    e = _cut(edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct())
+    hubs = e.groupBy("l").agg(F.min("r").alias("hub"))
+    found = connected_components(e.join(hubs, "l"), "r", "hub").withColumnRenamed("id", "r")
+    return (e.select("r").distinct().join(found, "r", "left")
+            .select(F.col("r").alias(right), F.coalesce("component", "r").alias("label")))

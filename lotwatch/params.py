@@ -14,13 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_RUN_TIME = "2026-01-20 15:25:00"
-TS_FORMAT = "%Y-%m-%d %H:%M:%S"
 
 
 def ts_lit(value: str | dt.datetime) -> Column:
     """A zone-less timestamp literal."""
     if isinstance(value, dt.datetime):
-        value = value.strftime(TS_FORMAT)
+        value = value.isoformat(sep=" ")
     return F.lit(value).cast("timestamp_ntz")
 
 
@@ -65,7 +64,7 @@ class AlertParams:
 
 def _as_text(value) -> str:
     if isinstance(value, dt.datetime):
-        return value.strftime(TS_FORMAT)
+        return value.isoformat(sep=" ")
     return str(value)
 
 

@@ -13,6 +13,7 @@ from lotwatch.operators.ordering import sort_report
 from lotwatch.operators.windows import previous_in_order
 from lotwatch.params import AlertParams
 from lotwatch.plans.sqltext import with_run_window
+from lotwatch.session import materialize
 from lotwatch.sources.tables import Tables
 
 DETAIL_COLUMNS = ["place_code", "place_name", "child_id", "label", "starts_at", "ends_at",
@@ -236,26 +237,15 @@ def duplicate_price_changes(t: Tables) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") >= 2))
 
 
-def approx_heavy_repricers(t: Tables, share: float = 0.01, slack: float = 0.0005) -> DataFrame:
-    """Schedules holding at least ``share`` of all distinct changes, found from a
-    one-pass frequent-items sketch.
-
-    The sketch (support ``share / 2`` over feed rows) returns a bounded superset of the
-    heavy schedules; only those few are counted exactly, and the total is a global
-    HyperLogLog estimate. Reported: schedules whose exact count reaches
-    ``(share - slack) * N``."""
-    feed = t.schedule_price.filter(F.col("modified_at").isNotNull())
-    candidates = (feed.select("schedule_id").freqItems(["schedule_id"], support=share / 2)
-                  .select(F.explode("schedule_id_freqItems").alias("schedule_id")))
-    total = feed.agg(F.approx_count_distinct(
-        F.struct("schedule_id", "price", "modified_at"), 0.005).alias("n"))
-    # A frequent-items sketch of support s returns at most 1/s items (200 here), so
-    # this broadcast has a fixed bound whatever the feed's size.
-    heavy = (feed.join(F.broadcast(candidates), "schedule_id", "left_semi")
-             .select("schedule_id", "price", "modified_at").distinct()
-             .groupBy("schedule_id").agg(F.count(F.lit(1)).cast("double").alias("changes_approx")))
-    threshold = (share - slack)
-    return heavy.filter(F.col("changes_approx") >= F.lit(threshold) * total.scalar())
+def approx_heavy_repricers(t: Tables, share: float = 0.01) -> DataFrame:
+    """Schedules holding at least ``share`` of all distinct changes. One pass over the feed
+    counts the distinct changes of every schedule; their total is the sum of those counts."""
+    changes = (t.schedule_price.filter(F.col("modified_at").isNotNull())
+               .select("schedule_id", "price", "modified_at").distinct())
+    counts = materialize(changes.groupBy("schedule_id").agg(
+        F.count(F.lit(1)).cast("double").alias("changes_approx")))
+    total = counts.agg(F.coalesce(F.sum("changes_approx"), F.lit(0.0))).first()[0]
+    return counts.filter(F.col("changes_approx") >= share * total)
 
 
 _MATCHES_SQL = """

@@ -203,7 +203,7 @@ def place_code_issues(t: Tables) -> DataFrame:
     rows = t.place.withColumn("__key", code_key).join(shared, "__key", "left")
     reasons = reasons_array(
         (F.col("place_code").isNull(), "no_code"),
-        (F.col("place_code").isNotNull() & ~F.col("place_code").rlike("^[A-Z]{3}$"), "not_canonical"),
+        (F.col("place_code").isNotNull() & ~F.col("place_code").rlike(r"^[A-Z]{3}\z"), "not_canonical"),
         (F.col("__n").isNotNull(), "shared_code"),
         (F.col("place_name").isNull(), "no_name"))
     return (rows.select("place_id", "place_code", reasons.alias("reasons"))

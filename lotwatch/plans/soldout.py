@@ -183,7 +183,8 @@ def approx_utilization_quantiles(t: Tables, p: AlertParams, accuracy: int = 1000
     """Approximate median and 90th percentile of coming child-day utilization per airport
     (relative rank error ``1 / accuracy``), with the exact count of values."""
     rows = coming_utilization(t, p).join(distinct_airports(t), "parent_id")
-    q = F.percentile_approx(F.col("utilization").cast("double"), [0.5, 0.9], accuracy)
+    exact = F.try_divide(F.col("booked") * F.lit(100.0), utilization_denominator("booked", "capacity"))
+    q = F.percentile_approx(F.coalesce(exact, F.lit(0.0)), [0.5, 0.9], accuracy)
     out = rows.groupBy("place_id").agg(F.count(F.lit(1)).alias("child_days"), q.alias("__q"))
     return out.select("place_id", "child_days", F.col("__q")[0].alias("p50"),
                       F.col("__q")[1].alias("p90"))

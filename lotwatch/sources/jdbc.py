@@ -64,7 +64,7 @@ def _reader(spark: SparkSession, source: JdbcSource):
     """A new JDBC reader with the connection options. Each read takes its own: a reader
     keeps every option set on it, and ``query`` and ``dbtable`` exclude each other."""
     reader = (spark.read.format("jdbc").option("url", source.url)
-              .option("fetchsize", source.fetch_size))
+              .option("fetchsize", source.fetch_size).option("preferTimestampNTZ", "true"))
     for k, value in source.properties.items():
         reader = reader.option(k, value)
     return reader

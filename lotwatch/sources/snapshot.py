@@ -54,8 +54,8 @@ def land_snapshot(spark: SparkSession, source: Tables, output_root: str,
         path = run_path(output_root, f"snapshot/{name}", run_time)
         part = LANDING_PARTITIONS.get(name)
         if part:
-            # One folder per date, its rows clustered into few files.
-            df.repartition(F.col(part)).write.mode("overwrite").partitionBy(part).parquet(path)
+            # One folder per date, its rows clustered into few files; a heavy date is split.
+            df.hint("rebalance", part).write.mode("overwrite").partitionBy(part).parquet(path)
         else:
             df.write.mode("overwrite").parquet(path)
         landed[name] = _read_landed(spark, name, path)

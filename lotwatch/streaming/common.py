@@ -56,7 +56,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Overwrite only the partitions present in ``df`` (dynamic partition overwrite),
     with the rows of each partition clustered into few files."""
-    (df.repartition(F.col(partition_col)).write.mode("overwrite")
+    (df.hint("rebalance", partition_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
 
 

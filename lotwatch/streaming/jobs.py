@@ -59,6 +59,11 @@ def price_update_stream(spark: SparkSession, feed_path: str, t: Tables, p: Alert
 
 # ------------------------------------------------------------------- hourly counts
 
+def _hour(column: str):
+    """A zone-less timestamp cut to its hour; date_trunc would pass through the session's zone."""
+    return F.concat(F.substring(F.col(column).cast("string"), 1, 13), F.lit(":00:00")).cast("timestamp_ntz")
+
+
 def price_change_rate_stream(spark: SparkSession, feed_path: str, output_root: str,
                              checkpoint: str, available_now: bool = True):
     """Hourly (UTC) counts of distinct changes and distinct schedules, kept current per
@@ -72,8 +77,7 @@ def price_change_rate_stream(spark: SparkSession, feed_path: str, output_root: s
     root = output_root.rstrip("/")
     pairs_path, table_path = f"{root}/pairs", f"{root}/table"
     changes = new_changes(read_stream(spark, "schedule_price", feed_path))
-    pairs = (changes.groupBy(F.date_trunc("hour", "modified_at").cast("timestamp_ntz")
-                             .alias("window_start"), "schedule_id")
+    pairs = (changes.groupBy(_hour("modified_at").alias("window_start"), "schedule_id")
              .agg(F.count(F.lit(1)).alias("n")))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:

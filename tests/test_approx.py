@@ -31,10 +31,12 @@ def test_distinct_children_within_five_percent(bundle):
 def test_quantiles_fall_within_one_percent_of_rank(bundle):
     t, p = bundle
     rows = (soldout.coming_utilization(t, p).join(soldout.distinct_airports(t), "parent_id")
-            .select("place_id", F.col("utilization").cast("double").alias("u")).collect())
+            .select("place_id", "booked", "capacity").collect())
     values = defaultdict(list)
     for r in rows:
-        values[r.place_id].append(r.u)
+        known = r.booked is not None and r.capacity is not None
+        full = max(r.booked, r.capacity) if known else 0
+        values[r.place_id].append(100 * r.booked / full if full else 0.0)
     out = {r.place_id: r for r in soldout.approx_utilization_quantiles(t, p).collect()}
     assert set(out) == set(values)
     for place, vs in values.items():

@@ -3,9 +3,11 @@
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from lotwatch.operators.graph import bipartite_components, chain_roots
+from lotwatch.functions import text_of
+from lotwatch.operators.graph import bipartite_components, chain_roots, connected_components
 from lotwatch.operators.windows import previous_in_order
 from lotwatch.plans import catalogue, quality
 from lotwatch.sources.tables import read_tables
@@ -159,3 +161,33 @@ def test_rollup_enrich_join_keeps_dimension_fan_out(spark):
     out = sorted(map(tuple, rollup_enrich_join(daily, dims, "listing_id", "child_id")
                      .select("listing_id", "booked", "place").collect()))
     assert out == [(11, 5, "OAK"), (11, 5, "SFO"), (12, 7, "SFO")]
+
+
+@pytest.mark.parametrize("parents, expected", [
+    ({1: None, 2: 1}, {1: (1, 0, "root"), 2: (1, 1, "root")}),
+    ({i: i - 1 or None for i in range(1, 11)}, {i: (1, i - 1, "root") for i in range(1, 11)}),
+    ({1: None, 2: 1, 3: 4, 4: 5, 5: 3, 6: 5}, {1: (1, 0, "root"), 2: (1, 1, "root"), **{
+        i: (3, None, "cycle") for i in (3, 4, 5, 6)}}),
+])
+def test_chain_roots_of_small_and_thin_trees(spark, parents, expected):
+    df = spark.createDataFrame(list(parents.items()), "listing_id long, parent_id long")
+    assert {r[0]: tuple(r[1:]) for r in chain_roots(df).collect()} == expected
+
+
+def test_connected_components_of_chains_loops_and_stars(spark):
+    edges = ([(i, i + 1) for i in range(100, 140)] + [(7, 7), (900, 901), (901, 900), (5, 900)]
+             + [(5000, i) for i in range(5001, 5030)])
+    df = spark.createDataFrame(edges, "a long, b long")
+    expected = {**{i: 100 for i in range(100, 141)}, **{i: 5 for i in (5, 900, 901)},
+                **{i: 5000 for i in range(5000, 5030)}}
+    assert {r.id: r.component for r in connected_components(df, "a", "b").collect()} == expected
+
+
+def test_timestamps_print_as_stored_in_any_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = spark.sql("SELECT TIMESTAMP_NTZ '2026-03-08 02:30:00' AS t")
+        assert df.select(text_of("t", df.schema["t"].dataType)).first()[0] == "2026-03-08 02:30:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
