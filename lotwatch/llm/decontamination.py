@@ -115,23 +115,37 @@ def _near(bench: Benchmark, data: np.ndarray, bounds: np.ndarray) -> Iterator[tu
         yield words, before, owner, begin, end, (row[hit], known[place[hit]], len(group))
 
 
+def _add_up(table: pa.Table) -> pa.Table:
+    total = sum(np.frombuffer(x.as_py(), np.float64) for x in table.column("sums"))
+    return pa.table({"part": table.column("part")[:1], "sums": [total.tobytes()]})
+
+
+def _summed(texts: DataFrame, work, size: int) -> np.ndarray:
+    """The sum over all tasks of the ``size`` numbers that ``work`` gets from a task's texts. Tasks'
+    results are added up on the executors, in two steps; one result comes to the driver."""
+    schema, parts = "part int, sums binary", texts.mapInArrow(work, "sums binary").withColumn(
+        "part", (F.spark_partition_id() % 256).cast("int"))
+    some = parts.select("part", "sums").groupBy("part").applyInArrow(_add_up, schema)
+    whole = some.withColumn("part", F.lit(0)).groupBy("part").applyInArrow(_add_up, schema).collect()
+    return np.frombuffer(whole[0]["sums"]) if whole else np.zeros(size)
+
+
 def fit_latent_space(texts: DataFrame, bench: Benchmark, rank: int = RANK) -> None:
     """Weigh the vocabulary by how many passages of the corpus have each word, and find the
     directions in which its passages and the items vary most."""
     size = len(bench.vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, total = np.zeros(size), 0
+        seen = np.zeros(size + 1)
         for _, data, bounds in chunks(batches, "text"):
             _, _, known, _, step, base = _passages(bench, data, bounds)
             pairs = np.unique(step[known >= 0] * size + known[known >= 0])
-            seen += np.bincount(pairs % size, minlength=size)
-            total += int(base[-1])
-        yield pa.record_batch([pa.array([total]), pa.array([seen.tolist()])], names=["n", "seen"])
+            seen[:-1] += np.bincount(pairs % size, minlength=size)
+            seen[-1] += base[-1]
+        yield pa.record_batch([pa.array([seen.tobytes()], pa.binary())], names=["sums"])
 
-    seen, total = np.zeros(size), 0
-    for part in texts.mapInArrow(count, "n long, seen array<double>").toLocalIterator():
-        seen, total = seen + np.array(part["seen"]), total + part["n"]
+    *seen, total = _summed(texts, count, size + 1)
+    seen = np.array(seen)
     bench.idf = np.log((total + 2) / (seen + 1)).astype(np.float32)
     bench.most = np.float32(np.log(total + 2))
 
@@ -143,12 +157,10 @@ def fit_latent_space(texts: DataFrame, bench: Benchmark, rank: int = RANK) -> No
         for _, data, bounds in chunks(batches, "text"):
             for *_, passages in _near(bench, data, bounds):
                 total += bench.spread(*passages, start)
-        yield pa.record_batch([pa.array([total.tobytes()], pa.binary())], names=["sketch"])
+        yield pa.record_batch([pa.array([total.astype(np.float64).tobytes()], pa.binary())], names=["sums"])
 
     # The items outweigh the passages, so that rare ones keep their directions.
-    total = np.zeros_like(start)
-    for part in texts.mapInArrow(sketch, "sketch binary").toLocalIterator():
-        total += np.frombuffer(part["sketch"], np.float32).reshape(total.shape)
+    total = _summed(texts, sketch, start.size).reshape(start.shape)
     own = bench.spread(*bench.item_words(), start)
     total = own + total * (np.linalg.norm(own) / max(np.linalg.norm(total), 1e-9)) * 0.1
     bench.basis = np.linalg.qr(total)[0].astype(np.float32)
