@@ -2,7 +2,8 @@
 
 The features are densities: words of a lexicon, second-person words near them, capitals,
 punctuation, and words that hide letters behind digits or signs. The lexicon is a list of common
-insults and the words that labelled texts show to be toxic.
+insults and the words and word stems that labelled texts show to be toxic. A stem catches the
+inflected and compound forms that are each too rare to be learned.
 """
 
 from __future__ import annotations
@@ -27,11 +28,13 @@ YOU = ("you", "your", "you're", "du", "dich", "dir", "dein", "ihr", "euch", "tu"
        "votre", "tú", "ti", "usted", "ustedes", "vosotros")
 NEAR_WORDS = 5
 LEARNED_WORDS = 20_000
+STEM_BYTES = 5
+STEM = np.uint64(0x5DEECE66D)  # keeps the hash of a stem apart from that of an equal word
 FEATURES = ("lexicon", "lexicon_words", "near_you", "capitals", "punctuation", "obfuscated")
 PLAIN = np.zeros(256, bool)  # bytes that words consist of: letters, and bytes of longer characters
 PLAIN[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
 EDGE = np.zeros(256, bool)  # signs that may stand around a word
-EDGE[list(b".,;:!?\"'()")] = True
+EDGE[list(b".,;:!?\"'()#*%&$|")] = True
 UPPER = np.zeros(256, bool)
 UPPER[65:91] = True
 DISGUISE = LOWER.copy()
@@ -39,10 +42,10 @@ DISGUISE[list(b"013457@$!")] = list(b"oieastasi")
 
 
 def bare_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word spans without the sign before and the two signs after them, if any is left."""
+    """Word spans without the sign before and the five signs after them, if any is left."""
     starts, ends, before = word_spans(data, bounds)
     starts = starts + (EDGE[data[starts]] & (ends - starts > 1)) if len(starts) else starts
-    for _ in range(2):
+    for _ in range(5):
         ends = ends - (EDGE[data[ends - 1]] & (ends - starts > 1)) if len(ends) else ends
     return starts, ends, before
 
@@ -52,6 +55,11 @@ def word_keys(words: tuple[str, ...]) -> np.ndarray:
     return np.sort(span_hashes(LOWER[data], bounds[:-1], bounds[1:]))
 
 
+def stems(lower: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hashes of the words' first bytes."""
+    return span_hashes(lower, starts, np.minimum(ends, starts + STEM_BYTES)) ^ STEM
+
+
 def _within(words: np.ndarray, known: np.ndarray) -> np.ndarray:
     if not len(known):
         return np.zeros(len(words), bool)
@@ -64,26 +72,30 @@ def features(data: np.ndarray, bounds: np.ndarray, lexicon: np.ndarray) -> np.nd
     count = np.diff(before)
     text = np.repeat(np.arange(len(count)), count)
     per_text = lambda flags: np.bincount(text, flags, len(count))
-    plain = _within(span_hashes(LOWER[data], starts, ends), lexicon)
+    lower = LOWER[data]
+    words = span_hashes(lower, starts, ends)
+    plain = _within(words, lexicon) | _within(stems(lower, starts, ends), lexicon)
     total = np.concatenate([[0], np.cumsum(~PLAIN[data])])
     odd = total[ends] - total[starts]
     hidden = (odd > 0) & (odd < ends - starts) & _within(span_hashes(DISGUISE[data], starts, ends), lexicon)
     toxic = plain | hidden
-    you = np.concatenate([[0], np.cumsum(_within(span_hashes(LOWER[data], starts, ends), word_keys(YOU)))])
+    you = np.concatenate([[0], np.cumsum(_within(words, word_keys(YOU)))])
     place = np.arange(len(starts))
     near = you[np.minimum(place + NEAR_WORDS + 1, before[1:][text])] > you[
         np.maximum(place - NEAR_WORDS, before[:-1][text])]
     signs = lambda table: np.diff(np.concatenate([[0], np.cumsum(table[data])])[bounds])
-    words, size = np.maximum(count, 1), np.maximum(np.diff(bounds), 1)
-    return np.stack([per_text(toxic) / words, per_text(toxic), per_text(toxic & near) / words,
-                     signs(UPPER) / size, signs(EDGE) / size, per_text(hidden) / words], axis=1)
+    total, size = np.maximum(count, 1), np.maximum(np.diff(bounds), 1)
+    return np.stack([per_text(toxic) / total, per_text(toxic), per_text(toxic & near) / total,
+                     signs(UPPER) / size, signs(EDGE) / size, per_text(hidden) / total], axis=1)
 
 
 def _labelled_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, data, bounds in chunks(batches, "text"):
         starts, ends, before = bare_words(data, bounds)
         text = np.repeat(np.arange(batch.num_rows), np.diff(before))
-        pairs = np.unique(np.stack([span_hashes(LOWER[data], starts, ends), text.astype(np.uint64)], 1), axis=0)
+        lower = LOWER[data]
+        keys = np.concatenate([span_hashes(lower, starts, ends), stems(lower, starts, ends)])
+        pairs = np.unique(np.stack([keys, np.tile(text, 2).astype(np.uint64)], 1), axis=0)
         toxic = np.array(batch.column("label"))[pairs[:, 1].astype(np.int64)]
         words, which, n = np.unique(pairs[:, 0], return_inverse=True, return_counts=True)
         yield pa.record_batch([pa.array(words.view(np.int64)), pa.array(n), pa.array(
@@ -91,7 +103,7 @@ def _labelled_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def learn_lexicon(labelled: DataFrame, least_texts: int = 3, least_share: float = 0.7) -> np.ndarray:
-    """Words found in at least ``least_texts`` texts, of which at least ``least_share`` are toxic:
+    """Words and stems found in at least ``least_texts`` texts, of which at least ``least_share`` are toxic:
     the ``LEARNED_WORDS`` most frequent of them at most."""
     found = (labelled.select("text", "label").mapInArrow(_labelled_words, "word long, n long, toxic long")
              .groupBy("word").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))

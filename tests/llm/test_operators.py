@@ -78,6 +78,26 @@ def test_scores_follow_the_training_counts(docs, rows, empty):
     assert language_model.score_texts(empty, F.lit(False)).count() == 0
 
 
+def test_kinds_of_texts_share_out_the_same_probability():
+    import numpy as np
+    by_kind, share = np.array([[8, 0, 0], [1, 9, 0], [3, 1, 0]]), np.array([0.3, 0.4, 0.1])
+    gains = language_model.kind_gains(by_kind, share)
+    assert gains.shape == (3, 2)
+    assert (share[:, None] * 10.0 ** gains).sum(0) == pytest.approx([0.8, 0.8])
+    assert language_model.mean_over_kinds(np.array([[-900.0, 0.0]])) == pytest.approx(np.log10(2 / 3))
+
+
+def test_texts_tell_their_kind(spark):
+    rng = random.Random(2)
+    pools = {"a": "red green blue white black".split(), "b": "one two three four five".split(), None: ["x"]}
+    made = [(i, " ".join(rng.choices(pools[k], k=40)), k) for i, k in enumerate([*"ab" * 60, None])]
+    docs = spark.createDataFrame(made, "doc_id long, text string, lang string")
+    score = lambda **kw: {r.doc_id: r.score for r in language_model.score_texts(
+        docs, F.col("doc_id") >= 100, **kw).collect()}
+    by_kind, plain = score(), score(kind_col=None)
+    assert all(by_kind[i] > plain[i] + 5 for i in range(100, 120))
+
+
 def test_spelled_bits_make_a_distribution():
     import numpy as np
     model = language_model.Model(np.ones((5 * language_model.SLOTS, 2), np.float32),
@@ -192,6 +212,21 @@ def test_toxicity_and_grades_on_held_out_rows(spark, empty):
     assert quality_classifier.grade_texts(none, none, 3).count() == 0
 
 
+def test_stems_catch_rare_forms_of_toxic_words(spark):
+    rng = random.Random(3)
+    plain = ["table", "river", "green", "walk", "stone", "letter", "cloud", "seven"]
+    made = []
+    for i in range(900):  # every toxic word is made up for the test and occurs once
+        text = [rng.choice(plain) for _ in range(30)]
+        if i % 3 == 0:
+            text[5:5] = [f"zurgl{i}en", f"zurgl{i}er***"]
+        made.append((i, " ".join(text), int(i % 3 == 0)))
+    df = spark.createDataFrame(made, "doc_id long, text string, toxic int")
+    scores = toxicity.score_toxicity(df.drop("toxic"), df, F.col("doc_id") % 4 != 1).collect()
+    tested = [(r.score >= 0.7) == (r.doc_id % 3 == 0) for r in scores if r.doc_id % 4 == 1]
+    assert sum(tested) >= 0.95 * len(tested)
+
+
 def test_license_notices(spark):
     rows = [(1, "text\nReleased under the MIT License.\nmore"), (2, "licensed under the apache license, version 2.0"),
             (3, "The license plate was new."), (4, None), (5, "Licensed under CC BY-NC 4.0."), (5, "Licensed under CC BY-NC 4.0.")]
