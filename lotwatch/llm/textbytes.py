@@ -21,16 +21,19 @@ LOWER[65:91] += 32
 
 _CODES = np.random.Generator(np.random.PCG64(20240229)).integers(1, 2**63, 256, np.uint64) | np.uint64(1)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_powers = np.ones(1, np.uint64)
+_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
+_powers = np.ones((2, 1), np.uint64)
 
 
-def powers(n: int) -> np.ndarray:
-    """The first ``n`` powers of the hash base."""
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of the hash base and of its inverse modulo 2^64."""
     global _powers
-    if len(_powers) < n:
-        _powers = np.concatenate([np.ones(1, np.uint64),
-                                  np.cumprod(np.full(max(n, 4096), _BASE, np.uint64))])
-    return _powers[:n]
+    if _powers.shape[1] < n:
+        _powers = np.ones((2, max(n * 5 // 4, 4096)), np.uint64)
+        for row, base in zip(_powers, (_BASE, _INVERSE)):
+            row[1:] = base
+            np.cumprod(row, out=row)
+    return _powers[0, :n], _powers[1, :n]
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -92,14 +95,13 @@ def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of each span. Spans are sorted and do not overlap or touch emptily."""
+    """A hash of each span, from running sums over all bytes, so spans may lie in any way."""
     if not len(starts):
         return np.zeros(0, np.uint64)
-    lengths = ends - starts
-    within = np.arange(int(lengths.sum())) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    at = within + np.repeat(starts, lengths)
-    terms = _CODES[data[at]] * powers(int(lengths.max()))[within]
-    return mix(np.add.reduceat(terms, np.cumsum(lengths) - lengths) + lengths.astype(np.uint64))
+    power, inverse = powers(len(data))
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_CODES[data] * power, out=total[1:])
+    return mix((total[ends] - total[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 
 def shingle_hashes(words: np.ndarray, before: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
