@@ -223,10 +223,11 @@ def approx_heavy_repricers(spark, source_dir) -> DataFrame:
 def daily_availability(spark, source_dir) -> DataFrame:
     t = read_tables(spark, source_dir)
     path = f"{fresh_dir(spark, 'daily_availability')}/table"
-    sinks.write_table(soldout.daily_availability(t), path, partition_by=["slot_date"])
-    return spark.read.parquet(path).select("listing_id", "slot_date", "capacity", "max_booked",
-                                           "min_booked", "max_available", "min_available",
-                                           "slot_rows")
+    daily = soldout.daily_availability(t)
+    sinks.write_table(daily, path, partition_by=["slot_date"])
+    return spark.read.schema(daily.schema).parquet(path).select(
+        "listing_id", "slot_date", "capacity", "max_booked", "min_booked", "max_available",
+        "min_available", "slot_rows")
 
 
 def soldout_by_airport_day(spark, source_dir, run_time=DEFAULT_RUN_TIME) -> DataFrame:

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from lotwatch.schemas import TABLE_SCHEMAS
 from lotwatch.session import materialize
@@ -53,6 +54,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def read_written(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """A table that a stream keeps at ``path``: no rows if nothing was written yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Overwrite only the partitions present in ``df`` (dynamic partition overwrite),
     with the rows of each partition clustered into few files."""
@@ -71,7 +79,7 @@ def upsert_by_bucket(spark: SparkSession, updates: DataFrame, path: str, key: st
     updates = updates.withColumn("bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
     combined = updates
     if path_exists(spark, path):
-        old = spark.read.parquet(path)
+        old = spark.read.schema(updates.schema).parquet(path)
         touched = updates.select("bucket").distinct()
         combined = old.join(touched, "bucket", "left_semi").unionByName(updates)
     merged = merge(combined).withColumn("bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))

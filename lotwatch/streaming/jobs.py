@@ -21,8 +21,8 @@ from lotwatch.params import AlertParams
 from lotwatch.plans import pricing, soldout
 from lotwatch.sources.tables import Tables
 from lotwatch.session import materialize
-from lotwatch.streaming.common import (path_exists, read_stream, replace_partitions,
-                                       run_available, upsert_by_bucket)
+from lotwatch.streaming.common import (path_exists, read_stream, read_written,
+                                       replace_partitions, run_available, upsert_by_bucket)
 
 CHANGE_KEY = ["schedule_id", "price", "modified_at"]
 
@@ -104,7 +104,8 @@ def price_change_rate_stream(spark: SparkSession, feed_path: str, output_root: s
 
 
 def read_change_rates(spark: SparkSession, output_root: str) -> DataFrame:
-    table = spark.read.parquet(f"{output_root.rstrip('/')}/table")
+    table = read_written(spark, f"{output_root.rstrip('/')}/table",
+                         "window_start timestamp_ntz, changes long, schedules long, window_day date")
     return table.select("window_start",
                         (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
                         "changes", "schedules")
@@ -146,7 +147,9 @@ def latest_price_stream(spark: SparkSession, feed_path: str, output_root: str,
 
 
 def read_latest_prices(spark: SparkSession, output_root: str) -> DataFrame:
-    table = spark.read.parquet(f"{output_root.rstrip('/')}/table")
+    table = read_written(
+        spark, f"{output_root.rstrip('/')}/table",
+        "schedule_id long, latest struct<modified_at: timestamp_ntz, price: decimal(12,2)>, changes long")
     return table.select("schedule_id", F.col("latest.price").alias("price"),
                         F.col("latest.modified_at").alias("modified_at"), "changes")
 
@@ -207,7 +210,11 @@ def soldout_stream(spark: SparkSession, availability_path: str, t: Tables, p: Al
 
 
 def read_soldout_table(spark: SparkSession, output_root: str) -> DataFrame:
-    table = spark.read.parquet(f"{output_root.rstrip('/')}/table")
+    table = read_written(
+        spark, f"{output_root.rstrip('/')}/table",
+        "place_code string, place_name string, parent_id long, child_id long, label string, "
+        "capacity int, booked int, available int, soldout_date date, utilization decimal(9,4), "
+        "present boolean")
     return table.filter(F.col("present")).select(*soldout.DETAIL_COLUMNS)
 
 

@@ -4,12 +4,14 @@ that converge to the batch results whatever the batch boundaries."""
 import pytest
 from pyspark.sql import functions as F
 
+from lotwatch import jobs
 from lotwatch.params import AlertParams, resolve_params
 from lotwatch.plans import pricing, soldout
-from lotwatch.sources.tables import read_tables
+from lotwatch.sources.tables import TABLE_NAMES, read_tables
 from lotwatch.streaming import jobs as streams
 from tests.conftest import data_dir
 from tests.oracle import rows_of
+from tests.tables import tables
 
 
 @pytest.fixture(scope="module")
@@ -118,3 +120,23 @@ def test_bucket_upsert_is_idempotent(spark, scratch):
     upsert_by_bucket(spark, update, path, "k", merge, buckets=4)  # the same batch again
     got = sorted((r.k, r.v) for r in spark.read.parquet(path).collect())
     assert got == [(1, 10), (2, 25), (3, 30)]
+
+
+@pytest.mark.parametrize("job, like", [
+    ("latest_price_stream", "latest_schedule_price"), ("price_change_rate_stream", None),
+    ("soldout_stream", "soldout_detail"), ("daily_availability", None)])
+def test_empty_inputs_give_empty_tables(spark, scratch, job, like):
+    none = tables(spark)
+    for name in TABLE_NAMES:
+        getattr(none, name).write.parquet(f"{scratch}/{name}.parquet")
+    run_time = {"run_time": "2026-01-20 15:25:00"} if job == "soldout_stream" else {}
+    got = getattr(jobs, job)(spark, scratch, **run_time)
+    assert got.count() == 0
+    full = getattr(jobs, like or job)(spark, data_dir("sf0.001"))
+    assert [(f.name, f.dataType) for f in got.schema] == [(f.name, f.dataType) for f in full.schema]
+
+
+def test_soldout_stream_with_nothing_coming_is_empty(spark):
+    late = "2026-07-01 11:25:00"
+    assert jobs.soldout_stream(spark, data_dir("sf0.001"), run_time=late).count() == 0
+    assert jobs.soldout_detail(spark, data_dir("sf0.001"), run_time=late).count() == 0
