@@ -233,3 +233,26 @@ def test_license_notices(spark):
     got = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id, r.line, r.license) for r in got) == [
         (1, 2, "MIT"), (2, 1, "Apache-2.0"), (5, 1, "CC-BY-NC-4.0"), (5, 1, "CC-BY-NC-4.0")]
+
+
+def test_license_headers_texts_and_notices_within_lines(spark):
+    # Made-up files with real license wording.
+    whole = licenses.default_notices()
+    mit, gpl = whole["MIT"][-1], whole["GPL-3.0"][-1]
+    texts = {
+        'Licensed under the Apache License, Version 2.0 (the "License");': [(1, 1, "Apache-2.0")],
+        "Copyright 2024 Jane Doe. Released under the MIT License.": [(1, 1, "MIT")],
+        "tool\n\nReleased under the\nMIT License.": [(3, 4, "MIT")],
+        "Licensed under either of Apache License, Version 2.0 or MIT license.": [(1, 1, "Apache-2.0"), (1, 1, "MIT")],
+        "Copyright 2024 Jane Doe\n" + mit: [(2, 1 + mit.count("\n"), "MIT")],
+        "code\n" + gpl + "more code": [(2, 1 + gpl.count("\n"), "GPL-3.0")],
+        "\n".join("# " + x for x in whole["Apache-2.0"][-2].split(". ")): [(1, 3, "Apache-2.0")],
+        "Licensed under CC BY-SA 3.0, not 4.0.": [(1, 1, "CC-BY-SA-3.0")],
+        "They hid under Apache helicopters.\n\n\nPhotos: copyright 2024 Jane Doe.": [],
+        "The driver lost the license under the bridge.": [],
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {i: [] for i in range(len(texts))}
+    for r in licenses.find_licenses(docs).collect():
+        got[r.doc_id].append((r.line, r.last_line, r.license))
+    assert [sorted(g) for g in got.values()] == list(texts.values())
