@@ -19,7 +19,7 @@ from lotwatch.llm.textbytes import LOWER, chunks, column_bytes, span_hashes, wor
 
 STEP = 16  # words; a passage is two steps
 RANK = 64
-LEAST_SHARE = 0.2  # of a passage's weight that must lie on the benchmark's words
+LEAST_SHARE = 0.2  # of a passage's weight that must lie on the benchmark's words to shape the latent space
 LEAST_COSINE = 0.5
 LEAST_COMMON = 0.6
 ANSWER_WORDS = 5
@@ -51,6 +51,16 @@ class Benchmark:
         self.idf = np.ones(len(self.vocabulary), np.float32)
         self.basis = np.zeros((len(self.vocabulary), 1), np.float32)
         self.most = np.float32(1)
+        self.telling = np.ones(len(self.vocabulary), bool)
+
+    def choose_telling(self) -> None:
+        """Mark the rarest words of each item, so many that a text with enough of the item's words
+        must have one of them."""
+        self.telling[:] = False
+        for item in self.items:
+            own = self.look_up(item)
+            spare = len(own) - int(np.ceil(LEAST_COMMON * len(own) - 1e-9))
+            self.telling[own[np.argsort(-self.idf[own], kind="stable")[:spare + 1]]] = True
 
     def look_up(self, words: np.ndarray) -> np.ndarray:
         """The place of each word in the vocabulary, -1 for others."""
@@ -92,8 +102,8 @@ def _passages(bench: Benchmark, data: np.ndarray, bounds: np.ndarray):
 
 def _weights(bench: Benchmark, known: np.ndarray, text: np.ndarray, step: np.ndarray,
              base: np.ndarray) -> np.ndarray:
-    """Passages with enough of their weight on the vocabulary; no other can be near an item. A
-    passage is a step of words and the next step of the same text."""
+    """Passages with enough of their weight on the vocabulary to shape the latent space. A passage
+    is a step of words and the next step of the same text."""
     square = np.where(known >= 0, bench.idf[known], bench.most) ** 2
     total, ours = (np.bincount(step, s, base[-1] + 1) for s in (square, square * (known >= 0)))
     total[:-1] += np.where(np.isin(np.arange(1, base[-1] + 1), base), 0, total[1:])
@@ -101,10 +111,19 @@ def _weights(bench: Benchmark, known: np.ndarray, text: np.ndarray, step: np.nda
     return np.flatnonzero(ours[:-1] > LEAST_SHARE * np.maximum(total[:-1], 1e-9))
 
 
-def _near(bench: Benchmark, data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
-    """The passages that may be near an item, some at a time, with their known words."""
+def _may_hold(bench: Benchmark, known: np.ndarray, text: np.ndarray, step: np.ndarray,
+              base: np.ndarray) -> np.ndarray:
+    """Passages with a telling word of some item. Each item in a text has such a passage, whatever
+    other words the text or the corpus has."""
+    told = np.zeros(base[-1] + 1, bool)
+    told[step[(known >= 0) & bench.telling[known]]] = True
+    return np.flatnonzero(told[:-1] | told[1:] & ~np.isin(np.arange(1, base[-1] + 1), base))
+
+
+def _near(bench: Benchmark, data: np.ndarray, bounds: np.ndarray, choose=_may_hold) -> Iterator[tuple]:
+    """The passages that ``choose`` picks, some at a time, with their known words."""
     words, before, known, text, step, base = _passages(bench, data, bounds)
-    chosen = _weights(bench, known, text, step, base)
+    chosen = choose(bench, known, text, step, base)
     at = np.searchsorted(step, np.arange(base[-1] + 2))
     for group in np.array_split(chosen, len(chosen) // 500 + 1):
         owner = np.searchsorted(base, group, "right") - 1
@@ -148,6 +167,7 @@ def fit_latent_space(texts: DataFrame, bench: Benchmark, rank: int = RANK) -> No
     seen = np.array(seen)
     bench.idf = np.log((total + 2) / (seen + 1)).astype(np.float32)
     bench.most = np.float32(np.log(total + 2))
+    bench.choose_telling()
 
     start = np.random.Generator(np.random.PCG64(5)).standard_normal(
         (size, min(rank, size))).astype(np.float32)
@@ -155,7 +175,7 @@ def fit_latent_space(texts: DataFrame, bench: Benchmark, rank: int = RANK) -> No
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros_like(start)
         for _, data, bounds in chunks(batches, "text"):
-            for *_, passages in _near(bench, data, bounds):
+            for *_, passages in _near(bench, data, bounds, _weights):
                 total += bench.spread(*passages, start)
         yield pa.record_batch([pa.array([total.astype(np.float64).tobytes()], pa.binary())], names=["sums"])
 
@@ -198,16 +218,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
             for words, before, owner, begin, end, passages in _near(bench, data, bounds):
                 z = bench.project(*passages, bench.basis)
                 near = z @ latent.T >= LEAST_COSINE * np.maximum(np.linalg.norm(z, axis=1, keepdims=True), 1e-9)
-                for p, i in zip(*np.nonzero(near)):
-                    reach = max(STEP, len(items[i]))
-                    passage = words[max(before[owner[p]], begin[p] - reach):
-                                    min(before[owner[p] + 1], end[p] + reach)].tolist()
-                    common = common_subsequence(items[i], passage) / len(items[i])
-                    answer = items[i][-ANSWER_WORDS:]
-                    given = common_subsequence(answer, passage) / len(answer)
-                    if common >= LEAST_COMMON and given >= 0.5:
-                        key = (int(owner[p]), int(i))
-                        best[key] = max(best.get(key, (0.0, 0.0)), (common, given))
+                for p in np.flatnonzero(near.any(axis=1)):
+                    first, last = before[owner[p]], before[owner[p] + 1]
+                    likely = np.flatnonzero(near[p]).tolist()
+                    most = max(STEP, max(len(items[i]) for i in likely))
+                    present = set(words[max(first, begin[p] - most):min(last, end[p] + most)].tolist())
+                    for i in likely:
+                        # Words in common, in any order, are quick to count.
+                        if sum(map(present.__contains__, items[i])) < LEAST_COMMON * len(items[i]):
+                            continue
+                        reach = max(STEP, len(items[i]))
+                        passage = words[max(first, begin[p] - reach):min(last, end[p] + reach)].tolist()
+                        common = common_subsequence(items[i], passage) / len(items[i])
+                        answer = items[i][-ANSWER_WORDS:]
+                        given = common_subsequence(answer, passage) / len(answer)
+                        if common >= LEAST_COMMON and given >= 0.5:
+                            key = (int(owner[p]), int(i))
+                            best[key] = max(best.get(key, (0.0, 0.0)), (common, given))
             yield pa.record_batch([
                 batch.column("id").take(pa.array([k[0] for k in best], pa.int64())),
                 pa.array([names[k[1]] for k in best], item_arrow),

@@ -3,10 +3,12 @@ made up for these tests, with NULLs, empty texts, ties, repeated rows and clashi
 
 import base64
 import hashlib
+import math
 import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -186,6 +188,17 @@ def test_leaks_are_found_and_clean_texts_left(spark, docs, rows, empty):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_are_found_in_any_size_of_corpus():
+    item = " ".join(f"item{i}" for i in range(15))
+    text = " ".join([*(f"before{i}" for i in range(20)), item, *(f"after{i}" for i in range(20))])
+    bench = decontamination.Benchmark([item])
+    bench.idf[:] = math.log(200)  # each word of the item is in one of 200 passages
+    bench.most = np.float32(math.log(1e9))
+    data = np.frombuffer(text.encode(), np.uint8)
+    found = decontamination._near(bench, data, np.array([0, len(data)]))
+    assert sum(passages[2] for *_, passages in found) > 0
+
+
 def test_toxicity_and_grades_on_held_out_rows(spark, empty):
     rng = random.Random(8)
     plain = ["table", "river", "green", "walk", "stone", "letter", "cloud", "seven"]
