@@ -22,13 +22,20 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return filter_quality(docs)
 
 
+def with_key(docs: DataFrame) -> DataFrame:
+    """Each row with a key of its id and its text, as different texts may share an id or have none.
+    Keys sort by id, those without one last."""
+    return docs.withColumn("row_key", F.struct(
+        F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.unhex(F.md5("text")).alias("text")))
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: that with the least id. Rows that repeat its
-    id are one document."""
-    kept = (ngram_jaccard_groups(docs).filter(F.col("doc_id").eqNullSafe(F.col("group_id")))
-            .select("doc_id").distinct())
-    same = docs["doc_id"].eqNullSafe(kept["doc_id"])
-    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id"])
+    """One document of each group of near duplicates: that with the least id. Rows with the same id
+    and the same text are one document; different texts that share an id, or have none, are not."""
+    docs = with_key(docs)
+    kept = (ngram_jaccard_groups(docs, "row_key").filter(F.col("row_key") == F.col("group_id"))
+            .select("row_key").distinct())
+    return docs.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).drop("row_key")
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,8 +48,10 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["doc_id"]), "left_anti")
+    docs = with_key(docs)
+    leaks = (find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), "row_key")
+             .select("row_key").distinct())
+    return docs.join(leaks, "row_key", "left_anti").drop("row_key")
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

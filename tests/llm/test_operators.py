@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lotwatch.llm import (decontamination, language_model, licenses, mixing, near_duplicates,
                           quality_classifier, quality_rules, repeated_passages, toxicity, warc)
 from lotwatch.session import fresh_dir
@@ -269,3 +270,16 @@ def test_license_headers_texts_and_notices_within_lines(spark):
     for r in licenses.find_licenses(docs).collect():
         got[r.doc_id].append((r.line, r.last_line, r.license))
     assert [sorted(g) for g in got.values()] == list(texts.values())
+
+
+def test_different_texts_that_share_an_id_or_have_none_stay(spark, tmp_path):
+    texts = {k: " ".join(f"{k}{i}" for i in range(40)) for k in "abcdef"}
+    rows = [(None, texts["a"]), (None, texts["b"]), (None, None), (1, texts["c"]), (1, texts["d"]), (1, texts["d"]),
+            (2, texts["d"]), (None, texts["c"]), (3, texts["e"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.near_duplicates(spark, docs, "")
+    assert Counter(map(tuple, kept.collect())) == Counter(
+        [(None, texts["a"]), (None, texts["b"]), (None, None), (1, texts["c"]), (1, texts["d"]), (3, texts["e"])])
+    spark.createDataFrame([(7, texts["a"])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = corpus_pipeline.benchmark_leaks(spark, docs, str(tmp_path))
+    assert Counter(map(tuple, clean.collect())) == Counter(map(tuple, rows[1:]))
