@@ -81,6 +81,14 @@ class Benchmark:
         np.add.at(out, known, self.project(row, known, rows, start)[row] * self.idf[known, None])
         return out
 
+    def pieces(self) -> tuple[tuple[np.ndarray, np.ndarray, int], np.ndarray]:
+        """The items' words in pieces, and the item of each piece. One passage has too little of a
+        long item to be near the whole, so long items are cut to the length of passages."""
+        counts = np.array([-(-len(i) // (2 * STEP)) if len(i) > 4 * STEP else 1 for i in self.items])
+        parts = [part for item, n in zip(self.items, counts) for part in np.array_split(item, n)]
+        row = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
+        return (row, self.look_up(np.concatenate(parts)), len(parts)), np.repeat(np.arange(len(counts)), counts)
+
     def item_words(self) -> tuple[np.ndarray, np.ndarray, int]:
         row = np.repeat(np.arange(len(self.items)), [len(i) for i in self.items])
         return row, self.look_up(np.concatenate(self.items)), len(self.items)
@@ -205,7 +213,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     bench, names = Benchmark([r[1] for r in asked]), [r[0] for r in asked]
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     fit_latent_space(rows.select("text"), bench)
-    latent = bench.project(*bench.item_words(), bench.basis)
+    pieces, item_of = bench.pieces()
+    latent = bench.project(*pieces, bench.basis)
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
     shared = docs.sparkSession.sparkContext.broadcast((bench, latent))
     item_arrow = benchmark.select(item_col).limit(0).toArrow().schema.field(0).type
@@ -220,7 +229,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
                 near = z @ latent.T >= LEAST_COSINE * np.maximum(np.linalg.norm(z, axis=1, keepdims=True), 1e-9)
                 for p in np.flatnonzero(near.any(axis=1)):
                     first, last = before[owner[p]], before[owner[p] + 1]
-                    likely = np.flatnonzero(near[p]).tolist()
+                    likely = np.unique(item_of[near[p]]).tolist()
                     most = max(STEP, max(len(items[i]) for i in likely))
                     present = set(words[max(first, begin[p] - most):min(last, end[p] + most)].tolist())
                     for i in likely:

@@ -200,6 +200,22 @@ def test_short_items_are_found_in_any_size_of_corpus():
     assert sum(passages[2] for *_, passages in found) > 0
 
 
+def test_changed_items_of_all_lengths_are_found(spark):
+    rng = random.Random(8)
+    vocabulary = [f"w{int(6000 ** rng.random())}" for _ in range(20000)]
+    prose = lambda n: [rng.choice(vocabulary) for _ in range(n)]
+    items = [prose(rng.choice([15, 20, 40, 60, 130, 200, 300])) for _ in range(200)]
+    texts = []
+    for item in items:  # each stands in one text, with up to a fifth of its words changed
+        changed = rng.choice([0, 0.1, 0.2])
+        texts.append(prose(rng.randint(0, 90)) + [rng.choice(vocabulary) if rng.random() < changed else w for w in item]
+                     + prose(rng.randint(0, 90)))
+    texts += [prose(150) for _ in range(20)]
+    frame = lambda rows, key: spark.createDataFrame([(i, " ".join(r)) for i, r in enumerate(rows)], f"{key} long, text string")
+    got = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(frame(texts, "doc_id"), frame(items, "item_id")).collect()}
+    assert {(i, i) for i in range(len(items))} <= got
+
+
 def test_toxicity_and_grades_on_held_out_rows(spark, empty):
     rng = random.Random(8)
     plain = ["table", "river", "green", "walk", "stone", "letter", "cloud", "seven"]
