@@ -1,9 +1,9 @@
 """Token counts of whole texts under a given vocabulary, without keeping any tokens.
 
 A task takes its texts in slices of even size in bytes and cuts them where no token can lie
-across: before a single space between two plain ASCII characters. The tokenizer then encodes each
-distinct piece of a slice once, in one batch, and a text's count is the sum over its pieces. A text
-of any length is therefore never encoded in one go unless it holds no such space.
+across: before a single space between two visible characters of Western scripts. The tokenizer then
+encodes each distinct piece of a slice once, in batches, and a text's count is the sum over its
+pieces. A text of any length is therefore never encoded in one go unless it holds no such space.
 """
 
 from __future__ import annotations
@@ -19,12 +19,15 @@ from pyspark.sql import functions as F
 from lotwatch.llm.textbytes import chunks
 
 SLICE_BYTES = 8 << 20
-KNOWN_BYTES = 32 << 20  # pieces whose counts a task remembers between slices
+BATCH_PIECES = 4096
+KNOWN_CHARACTERS = 16 << 20  # of the pieces whose counts a task remembers between slices
 LIMIT = 2048
 
 SPACE = 32
-PLAIN = np.zeros(256, bool)  # visible ASCII characters
-PLAIN[33:127] = True
+VISIBLE = np.zeros(256, bool)  # visible ASCII characters
+VISIBLE[33:127] = True
+LATIN = np.zeros(256, bool)  # first of the two bytes of accented letters, U+00C0 to U+01BF
+LATIN[0xC3:0xC7] = True
 
 Lengths = Callable[[list[str]], list[int]]
 
@@ -47,12 +50,16 @@ def load_tokenizer(name: str, content: bytes) -> tuple[Lengths, bool]:
 
 
 def safe_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The places of single spaces between two visible ASCII characters of one text."""
-    if len(data) < 3:
-        return np.zeros(0, np.int64)
-    cuts = np.flatnonzero((data[1:-1] == SPACE) & PLAIN[data[:-2]] & PLAIN[data[2:]]) + 1
-    edges = np.concatenate([bounds, bounds - 1])  # a space that begins or ends a text stays in it
-    return cuts[~np.isin(cuts, edges)] if len(cuts) else cuts
+    """The places of single spaces between two visible characters, one byte or an accented letter
+    each, of one text."""
+    at = np.flatnonzero(data == SPACE)
+    at = at[(at > 0) & (at < len(data) - 1)]
+    before, after = data[at - 1], data[at + 1]
+    visible = VISIBLE[before] | (LATIN[data[at - 2]] & (before >= 0x80) & (at > 1))
+    at = at[visible & (VISIBLE[after] | LATIN[after])]
+    text = np.searchsorted(bounds, at, "right")
+    # A space that begins or ends a text stays in it.
+    return at[(bounds[text - 1] < at) & (at < bounds[text] - 1)]
 
 
 def distinct_pieces(data: np.ndarray, starts: np.ndarray, end: int) -> tuple[list[str], np.ndarray]:
@@ -81,25 +88,28 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
         known, held = {}, 0
         for batch, data, bounds in chunks(batches, "text", SLICE_BYTES):
             cuts = safe_cuts(data, bounds)
-            opening = np.unique(bounds[:-1][np.diff(bounds) > 0])
-            starts = np.union1d(opening, cuts)
+            opens = np.zeros(len(data), bool)
+            opens[bounds[:-1][np.diff(bounds) > 0]] = True
+            opens[cuts] = True
+            starts = np.flatnonzero(opens)
             pieces, which = distinct_pieces(data, starts, len(data))
             if not keeps_space:
                 # A piece after a cut loses its space; one that opens a text with a space does not.
-                after_cut = np.isin(starts, cuts)
+                after_cut = np.isin(starts, cuts, assume_unique=True)
                 which = which * 2 + after_cut
                 pieces = [form for piece in pieces for form in (piece, piece[1:])]
-            used = np.unique(which)
-            new = [pieces[i] for i in used if pieces[i] not in known]
+            used = np.flatnonzero(np.bincount(which, minlength=len(pieces)))
+            new = list({pieces[i] for i in used}.difference(known))
             held += sum(map(len, new))
-            known.update(zip(new, lengths(new)))
+            for i in range(0, len(new), BATCH_PIECES):
+                known.update(zip(new[i:i + BATCH_PIECES], lengths(new[i:i + BATCH_PIECES])))
             tokens = np.zeros(len(pieces), np.int64)
             tokens[used] = [known[pieces[i]] for i in used]
             total = np.concatenate([[0], np.cumsum(tokens[which])])
             of_text = np.diff(total[np.searchsorted(starts, bounds)])
             yield pa.record_batch([batch.column("id"), pa.array(np.diff(bounds)), pa.array(of_text)],
                                   names=["id", "n_bytes", "n_tokens"])
-            if held > KNOWN_BYTES:
+            if held > KNOWN_CHARACTERS:
                 known, held = {}, 0
 
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
