@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotwatch.llm import phrases
+from lotwatch.llm.textbytes import CHUNK_BYTES
 
 
 def brute_force(rows, top, least_count, covered_percent=80):
@@ -62,7 +63,7 @@ def test_no_texts_have_no_phrases(spark):
 
 
 def test_long_texts_are_counted_whole(spark):
-    text = "red kite. " * (phrases.SLICE_BYTES // 9)
+    text = "red kite. " * (CHUNK_BYTES // 9)
     got = phrases.mine_phrases(spark.createDataFrame([("en", text), ("en", "red kite")], "lang string, text string"))
     a = text.count("red") + 1
     assert [tuple(r) for r in got.collect()] == [("en", 1, "red kite", a, a, a, 2 * a, 1_000_000)]
