@@ -232,7 +232,9 @@ def mine_phrases(docs: DataFrame, top: int = TOP, least_count: int = LEAST_COUNT
     totals = all_words.groupBy("lang").agg(F.sum("a").alias("n"))
     words = all_words.filter(frequent)
     table = flag_table(words.withColumn("flags", F.lit(FREQUENT | GROW | LEAD)))
-    pairs = store(score_phrases(count_phrases(texts, 2, grown(table, True)).filter(frequent), words), "pairs")
+    # Counts are stored before they are joined, so that no join plan reads the corpus twice.
+    pairs = store(count_phrases(texts, 2, grown(table, True)).filter(frequent), "pair-counts")
+    pairs = store(score_phrases(pairs, words), "pairs")
     known = words.unionByName(pairs.select("lang", "phrase", "a"))
 
     def flagged(scored: DataFrame, least: DataFrame) -> DataFrame:
@@ -243,8 +245,9 @@ def mine_phrases(docs: DataFrame, top: int = TOP, least_count: int = LEAST_COUNT
     rank = 2 * top
     while True:
         least = store(score_reached(pairs, rank), "least-scores")
-        triples = store(score_phrases(count_phrases(texts, 3, grown(flag_table(flagged(pairs, least)), True))
-                                      .filter(frequent), known), "triples")
+        table = flag_table(flagged(pairs, least))
+        triples = store(count_phrases(texts, 3, grown(table, True)).filter(frequent), "triple-counts")
+        triples = store(score_phrases(triples, known), "triples")
         table = flag_table(flagged(triples, least).filter(F.col("flags") > FREQUENT))
         longest = store(count_phrases(texts, 4, grown(table, False)).filter(frequent), "longest")
         # Parts of the longest phrases that were not worth growing to, but whose counts are needed.
