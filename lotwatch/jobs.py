@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwatch.params import DEFAULT_RUN_TIME, AlertParams, resolve_params
-from lotwatch.plans import (catalogue, deactivation, digest, forecast, pricing, quality, runs,
-                            soldout, transitions)
+from lotwatch.plans import (bookings, catalogue, deactivation, digest, forecast, history, pricing,
+                            quality, runs, soldout, transitions)
 from lotwatch.session import fresh_dir
-from lotwatch.sources import sinks, snapshot
-from lotwatch.sources.tables import Tables, read_tables, table_path
+from lotwatch.sources import sinks, snapshot, sql
+from lotwatch.sources.tables import Tables, read_table, read_tables, table_path
 from lotwatch.streaming import jobs as streams
 
 
@@ -89,6 +89,18 @@ def soldout_summary_by_child(spark, source_dir, run_time=DEFAULT_RUN_TIME) -> Da
     return soldout.soldout_summary_by_child(t, p)
 
 
+def parameterized_report(spark, source_dir, report=sql.SWITCHED_OFF_REPRICING, lookback=12,
+                         run_time=DEFAULT_RUN_TIME) -> DataFrame:
+    """An analyst's own report text, by default the price changes on switched-off listings."""
+    t, p = _load(spark, source_dir, run_time)
+    return sql.run_report(spark, t, report, p, lookback)
+
+
+def soldout_alerts_once(spark, source_dir, run_time=DEFAULT_RUN_TIME) -> DataFrame:
+    t, p = _load(spark, source_dir, run_time)
+    return bookings.soldout_alerts_once(t, read_table(spark, source_dir, "availability_pace"), p)
+
+
 # ---------------------------------------------------------------- outputs and runs
 
 def alert_digest(spark, source_dir, run_time=DEFAULT_RUN_TIME) -> DataFrame:
@@ -176,7 +188,13 @@ def latest_price_stream(spark, source_dir) -> DataFrame:
     return streams.read_latest_prices(spark, f"{root}/out")
 
 
-def listing_status_transitions(spark, landing_root, since: str | None = None) -> DataFrame:
+def listing_status_transitions(spark, source_dir) -> DataFrame:
+    """Status changes between the successive copies of ``listing`` that the alert runs kept."""
+    snaps = history.one_state_per_snapshot(read_table(spark, source_dir, "listing_snapshot"))
+    return transitions.status_transitions(snaps.withColumnRenamed("snapshot_at", "snapshot_time"))
+
+
+def landed_status_transitions(spark, landing_root, since: str | None = None) -> DataFrame:
     """Status changes between the successive snapshots landed under ``landing_root``
     (the ``output_root`` of :func:`source_snapshot_load`), from the run ``since`` on."""
     snaps = transitions.read_listing_snapshots(spark, landing_root, since)
@@ -285,8 +303,25 @@ def soldout_risk_backtest(spark, source_dir, run_time=DEFAULT_RUN_TIME,
     return forecast.soldout_risk_backtest(t, p, split)
 
 
+def booked_value_by_airport_month(spark, source_dir, run_time=DEFAULT_RUN_TIME) -> DataFrame:
+    t, p = _load(spark, source_dir, run_time)
+    return bookings.booked_value_by_airport_month(t, p)
+
+
+def booking_pace_outlook(spark, source_dir, run_time=DEFAULT_RUN_TIME) -> DataFrame:
+    t, p = _load(spark, source_dir, run_time)
+    return bookings.booking_pace_outlook(t, read_table(spark, source_dir, "availability_pace"), p)
+
+
 # ---------------------------------------------------------------- catalogue
 
+def listing_history(spark, source_dir) -> DataFrame:
+    path = f"{fresh_dir(spark, 'listing_history')}/table"
+    periods = history.listing_history(read_table(spark, source_dir, "listing_snapshot"))
+    sinks.write_table(periods, path, key=["listing_id"])
+    return spark.read.schema(periods.schema).parquet(path)
+
+
 def listing_hierarchy(spark, source_dir) -> DataFrame:
     return catalogue.listing_hierarchy(read_tables(spark, source_dir))
 

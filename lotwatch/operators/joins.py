@@ -19,6 +19,21 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return df
 
 
+def spread_join(feed: DataFrame, lookup: DataFrame, key: str, spread_by: list[str],
+                max_rows: int = BROADCAST_MAX_ROWS, salts: int = 16) -> DataFrame:
+    """Inner join of a feed, in which one key may hold a large share of the rows, to its lookup.
+
+    A lookup of at most ``max_rows`` rows is broadcast, so the feed is not shuffled. A larger one is
+    repeated ``salts`` times, and the feed's rows take one of the copies by a hash of ``spread_by``,
+    so the rows of one key are joined in up to ``salts`` tasks, whether or not adaptive execution
+    splits the partitions of the query at hand."""
+    if lookup.limit(max_rows + 1).count() <= max_rows:
+        return feed.join(F.broadcast(lookup), key)
+    salt = F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int")
+    copies = lookup.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return feed.withColumn("__salt", salt).join(copies, [key, "__salt"]).drop("__salt")
+
+
 def parent_child_join(listing: DataFrame, child_cols: list[str], parent_cols: list[str],
                       children: DataFrame | None = None,
                       parents: DataFrame | None = None) -> DataFrame:

@@ -59,7 +59,7 @@ def digest_rows(spark: SparkSession, deactivated: DataFrame, price_summary: Data
         lines.write.mode("overwrite").parquet(stage_path)
         lines = spark.read.parquet(stage_path)
     sections = spark.createDataFrame(
-        [(n, title, empty.format(p.last_run)) for n, title, empty in SECTIONS],
+        [(n, title, empty.format(p.last_run[:19])) for n, title, empty in SECTIONS],
         "section_no int, title string, line string")
     present = lines.select("section_no").distinct()
     placeholders = (sections.join(present, "section_no", "left_anti")

@@ -1,4 +1,4 @@
-"""Declared schemas of the nine source tables."""
+"""Declared schemas of the nine source tables and of the two tables kept of earlier runs."""
 
 from pyspark.sql.types import (DateType, DecimalType, IntegerType, LongType, StringType,
                                StructField, StructType, TimestampNTZType)
@@ -41,3 +41,16 @@ TABLE_SCHEMAS = {
     "place": PLACE,
     "run_log": RUN_LOG,
 }
+
+AVAILABILITY_PACE = _schema(("schedule_id", LongType(), False), ("seen_on", DateType(), False),
+                            ("slot_date", DateType(), False), ("slot_end", StringType(), True),
+                            ("capacity", IntegerType(), True), ("booked", IntegerType(), True))
+LISTING_SNAPSHOT = _schema(("listing_id", LongType(), False),
+                           ("snapshot_at", TimestampNTZType(), False), *[
+                               (f.name, f.dataType, True) for f in LISTING.fields[1:]])
+
+# What earlier runs saw: slot counts some days ahead, and copies of the listings.
+HISTORY_SCHEMAS = {
+    "availability_pace": AVAILABILITY_PACE,
+    "listing_snapshot": LISTING_SNAPSHOT,
+}

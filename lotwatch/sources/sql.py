@@ -7,7 +7,10 @@ to the statement as temporary views under their own names.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotwatch.params import AlertParams
 from lotwatch.sources.tables import TABLE_NAMES, Tables
@@ -29,6 +32,30 @@ WHERE sp.modified_at > CAST(:last_run AS TIMESTAMP_NTZ) - make_dt_interval(0, :l
 ORDER BY pl.place_code NULLS FIRST
 """
 
+# Price changes on listings that are switched off, which nobody can book at the new price.
+SWITCHED_OFF_REPRICING = """
+SELECT l.listing_id, l.status, count(DISTINCT struct(sp.schedule_id, sp.price, sp.modified_at)) AS changes,
+       max(sp.modified_at) AS last_change
+FROM schedule_price sp
+JOIN schedule s ON s.schedule_id = sp.schedule_id
+JOIN listing l ON l.listing_id = s.listing_id
+WHERE lower(rtrim(l.status)) = 'in-active'
+  AND sp.modified_at > :last_run - make_dt_interval(0, :lookback)
+GROUP BY l.listing_id, l.status
+"""
+
+# The same report in DuckDB SQL, bound to the default run.
+SWITCHED_OFF_REPRICING_SQL = """
+WITH cut AS (SELECT max(run_time) - INTERVAL 12 HOUR AS t FROM run_log
+             WHERE run_time < TIMESTAMP '2026-01-20 15:25:00'),
+  changes AS (SELECT DISTINCT sp.* FROM schedule_price sp, cut WHERE sp.modified_at > cut.t)
+SELECT l.listing_id, l.status, count(DISTINCT (c.schedule_id, c.price, c.modified_at)) AS changes,
+       max(c.modified_at) AS last_change
+FROM listing l JOIN schedule s ON s.listing_id = l.listing_id
+JOIN changes c ON c.schedule_id = s.schedule_id
+WHERE lower(rtrim(l.status)) = 'in-active'
+GROUP BY l.listing_id, l.status"""
+
 
 def register_views(t: Tables) -> None:
     """Expose the bundle's tables as temporary views named after the tables."""
@@ -51,3 +78,12 @@ def parameterized_report(spark: SparkSession, sql: str, args: dict,
         register_views(tables)
     used = {k: v for k, v in args.items() if f":{k}" in sql}
     return spark.sql(sql, args=used)
+
+
+def run_report(spark: SparkSession, t: Tables, report: str, p: AlertParams, lookback: int) -> DataFrame:
+    """An analyst's ``report`` text over the tables. It may refer to ``:last_run``, a zone-less
+    timestamp, and ``:lookback``, whole hours. Both are bound as typed values, so neither can change
+    the statement. A text that does not parse, names an unknown column or marker, or fails while it
+    runs raises; it never passes for a report without rows."""
+    last_run = F.expr(f"TIMESTAMP_NTZ '{dt.datetime.fromisoformat(p.last_run)}'")
+    return parameterized_report(spark, report, {"last_run": last_run, "lookback": int(lookback)}, t)

@@ -10,7 +10,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotwatch.schemas import TABLE_SCHEMAS
+from lotwatch.schemas import HISTORY_SCHEMAS, TABLE_SCHEMAS
 
 TABLE_NAMES = tuple(TABLE_SCHEMAS)
 
@@ -49,7 +49,8 @@ def read_table(spark: SparkSession, base: str, name: str, declared: bool = True)
     table when the plan is built; a file holding a column with another type then fails
     at scan time. :func:`lotwatch.sources.snapshot.check_schema` checks inferred
     schemas instead."""
-    reader = spark.read.schema(TABLE_SCHEMAS[name]) if declared else spark.read
+    schema = TABLE_SCHEMAS.get(name) or HISTORY_SCHEMAS[name]
+    reader = spark.read.schema(schema) if declared else spark.read
     return reader.parquet(table_path(base, name))
 
 

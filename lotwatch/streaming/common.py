@@ -1,5 +1,5 @@
 """Shared pieces of the streaming jobs: reading a table as a stream, starting a query
-and partition-level upserts into file tables."""
+and file tables that a stream keeps current."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from lotwatch.schemas import TABLE_SCHEMAS
-from lotwatch.session import materialize
+from lotwatch.session import delete_folder
 
 
 def read_stream(spark: SparkSession, name: str, path: str,
@@ -68,19 +68,53 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
 
 
-def upsert_by_bucket(spark: SparkSession, updates: DataFrame, path: str, key: str,
-                     merge, buckets: int = 64) -> None:
-    """Merge ``updates`` into the table at ``path`` keyed by ``key``.
-
-    Rows are hash-partitioned into ``buckets`` folders; only the buckets the updates
-    touch are read, merged by ``merge(old_and_new) -> rows`` and rewritten. The merged
-    buckets are materialized (checkpointed) before the overwrite so the rewrite never
-    reads the files it replaces."""
-    updates = updates.withColumn("bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
-    combined = updates
-    if path_exists(spark, path):
-        old = spark.read.schema(updates.schema).parquet(path)
-        touched = updates.select("bucket").distinct()
-        combined = old.join(touched, "bucket", "left_semi").unionByName(updates)
-    merged = merge(combined).withColumn("bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
-    replace_partitions(materialize(merged), path, "bucket")
+class VersionedRows:
+    """A table of one row per key that a stream keeps without rewriting it on every batch.
+
+    A batch adds a small folder with the new values of just its own keys. Every ``merge_every``
+    batches, all values are merged into a new full copy. A reader takes the newest complete copy and
+    the batches after it. ``newest(rows)`` must pick a key's current row from several versions
+    whatever their order, so a replayed batch changes nothing.
+
+    A merge deletes the folders that the merge before it replaced, so readers have one merge's time
+    to finish. Only folders that this object wrote are deleted; a restarted stream leaves those of
+    earlier runs, which readers ignore."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: str | StructType, newest, merge_every: int = 32) -> None:
+        self.spark, self.root, self.schema, self.newest = spark, root.rstrip("/"), schema, newest
+        self.merge_every = merge_every
+        self.current, self.replaced = [], []
+
+    def merged_upto(self) -> int:
+        """The last batch in the newest complete copy, -1 without one."""
+        fs, folder = _fs_path(self.spark, f"{self.root}/merged")
+        if not fs.exists(folder):
+            return -1
+        copies = [status.getPath() for status in fs.listStatus(folder)]
+        done = [path.getName() for path in copies if path_exists(self.spark, f"{path}/_SUCCESS")]
+        return max((int(name.partition("=")[2]) for name in done), default=-1)
+
+    def read(self) -> DataFrame:
+        upto = self.merged_upto()
+        parts = [self.spark.createDataFrame([], self.schema)]
+        if upto >= 0:
+            parts.append(self.spark.read.schema(self.schema).parquet(f"{self.root}/merged/upto={upto}"))
+        if path_exists(self.spark, f"{self.root}/changes"):
+            changes = self.spark.read.schema(parts[0].schema.add("batch", "long")).parquet(f"{self.root}/changes")
+            parts.append(changes.filter(F.col("batch") > upto).drop("batch"))
+        rows = parts[0]
+        for part in parts[1:]:
+            rows = rows.unionByName(part)
+        return self.newest(rows)
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch's rows; merge when it is time."""
+        path = f"{self.root}/changes/batch={batch_id}"
+        rows.hint("rebalance").write.mode("overwrite").parquet(path)
+        self.current.append(path)
+        if (batch_id + 1) % self.merge_every == 0 and batch_id > self.merged_upto():
+            path = f"{self.root}/merged/upto={batch_id}"
+            self.read().write.mode("overwrite").parquet(path)
+            for old in self.replaced:
+                delete_folder(self.spark, old)
+            self.replaced, self.current = self.current, [path]

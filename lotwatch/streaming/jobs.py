@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from lotwatch.functions import convert_zone, listing_label
 from lotwatch.operators.aggregates import merge_slot_extremes, slot_extremes
-from lotwatch.operators.joins import schedule_availability_join
+from lotwatch.operators.joins import BROADCAST_MAX_ROWS, schedule_availability_join, spread_join
 from lotwatch.params import AlertParams
 from lotwatch.plans import pricing, soldout
 from lotwatch.sources.tables import Tables
-from lotwatch.session import materialize
-from lotwatch.streaming.common import (path_exists, read_stream, read_written,
-                                       replace_partitions, run_available, upsert_by_bucket)
+from lotwatch.session import materialize, staged
+from lotwatch.streaming.common import (VersionedRows, path_exists, read_stream, read_written,
+                                       replace_partitions, run_available)
 
 CHANGE_KEY = ["schedule_id", "price", "modified_at"]
 
@@ -36,19 +36,21 @@ def new_changes(feed: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------- price alerts
 
 def price_update_stream(spark: SparkSession, feed_path: str, t: Tables, p: AlertParams,
-                        output_path: str, checkpoint: str, available_now: bool = True):
+                        output_path: str, checkpoint: str, available_now: bool = True,
+                        broadcast_rows: int = BROADCAST_MAX_ROWS):
     """Price update detail rows for every change of the feed, exactly once: each new
     distinct change is joined to the static catalogue (schedule, child, parent, base
     prices, airports) and appended to the output table.
 
     The catalogue side is joined once, when the query starts, into one table keyed by
     schedule and materialized in the shared folder; each micro-batch then makes a
-    single join on ``schedule_id`` instead of re-reading five tables. A restart picks
-    up catalogue changes."""
+    single join on ``schedule_id`` instead of re-reading five tables. Up to ``broadcast_rows``
+    it is sent to every task, beyond that the join is salted, so a schedule that is repriced
+    all day is never joined in one task. A restart picks up catalogue changes."""
     context = materialize(pricing.schedule_context(t))
     changes = new_changes(read_stream(spark, "schedule_price", feed_path)).select(
         "schedule_id", F.col("price").alias("new_price"), "modified_at")
-    alerts = changes.join(context, "schedule_id").select(
+    alerts = spread_join(changes, context, "schedule_id", ["modified_at", "new_price"], broadcast_rows).select(
         "place_code", "place_name", F.col("c_listing_id").alias("child_id"),
         listing_label("p_name", "c_name").alias("label"), "starts_at", "ends_at",
         "base_price", "new_price",
@@ -92,12 +94,12 @@ def price_change_rate_stream(spark: SparkSession, feed_path: str, output_root: s
                     .join(batch.select("window_start", "schedule_id"),
                           ["window_start", "schedule_id"], "left_anti"))
             merged = kept.unionByName(batch)
-        merged = materialize(merged)
-        replace_partitions(merged, pairs_path, "window_day")
-        counts = (merged.groupBy("window_day", "window_start")
-                  .agg(F.sum("n").cast("long").alias("changes"),
-                       F.count(F.lit(1)).alias("schedules")))
-        replace_partitions(counts, table_path, "window_day")
+        with staged(merged, "price-change-pairs") as merged:
+            replace_partitions(merged, pairs_path, "window_day")
+            counts = (merged.groupBy("window_day", "window_start")
+                      .agg(F.sum("n").cast("long").alias("changes"),
+                           F.count(F.lit(1)).alias("schedules")))
+            replace_partitions(counts, table_path, "window_day")
 
     writer = pairs.writeStream.outputMode("update").foreachBatch(per_batch)
     return run_available(writer, checkpoint, available_now)
@@ -113,43 +115,35 @@ def read_change_rates(spark: SparkSession, output_root: str) -> DataFrame:
 
 # ------------------------------------------------------------------- current prices
 
-LATEST_BUCKETS = 64
+LATEST_SCHEMA = ("schedule_id long, latest struct<modified_at: timestamp_ntz, price: decimal(12,2)>, "
+                 "changes long")
+
+
+def _latest_rows(rows: DataFrame) -> DataFrame:
+    """Both fields of a schedule only grow, so its current row holds the largest of each."""
+    return rows.groupBy("schedule_id").agg(F.max("latest").alias("latest"), F.max("changes").alias("changes"))
 
 
 def latest_price_stream(spark: SparkSession, feed_path: str, output_root: str,
-                        checkpoint: str, available_now: bool = True,
-                        buckets: int = LATEST_BUCKETS):
+                        checkpoint: str, available_now: bool = True, merge_every: int = 32):
     """Current price per schedule, upserted from each batch of new changes: the later
     time wins, then the greater non-NULL price; ``changes`` counts distinct changes.
 
     The current value per schedule is a streaming aggregation, kept in the query's state
     store, so each micro-batch emits (update mode) the full current row of just the
-    schedules it changed. Those rows replace the stored ones in the hash buckets they
-    touch. Both fields only grow, so the merge keeps the larger of the stored and the
-    emitted row: a replayed batch rewrites the same values, and a batch costs the size
-    of the buckets it touches, not of the feed's history. More ``buckets`` make the
-    buckets a small batch touches smaller; keep the number fixed for a table's life."""
-    table = f"{output_root.rstrip('/')}/table"
+    schedules it changed. Only those rows are written; every ``merge_every`` batches they
+    are merged into a new copy of the table (see :class:`VersionedRows`)."""
+    table = VersionedRows(spark, f"{output_root.rstrip('/')}/table", LATEST_SCHEMA, _latest_rows, merge_every)
     changes = new_changes(read_stream(spark, "schedule_price", feed_path))
     current = (changes.groupBy("schedule_id")
                .agg(F.max(F.struct("modified_at", "price")).alias("latest"),
                     F.count(F.lit(1)).alias("changes")))
-
-    def merge(rows: DataFrame) -> DataFrame:
-        return (rows.groupBy("schedule_id")
-                .agg(F.max("latest").alias("latest"), F.max("changes").alias("changes")))
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_bucket(spark, batch, table, "schedule_id", merge, buckets)
-
-    writer = current.writeStream.outputMode("update").foreachBatch(per_batch)
+    writer = current.writeStream.outputMode("update").foreachBatch(table.add)
     return run_available(writer, checkpoint, available_now)
 
 
 def read_latest_prices(spark: SparkSession, output_root: str) -> DataFrame:
-    table = read_written(
-        spark, f"{output_root.rstrip('/')}/table",
-        "schedule_id long, latest struct<modified_at: timestamp_ntz, price: decimal(12,2)>, changes long")
+    table = VersionedRows(spark, f"{output_root.rstrip('/')}/table", LATEST_SCHEMA, _latest_rows).read()
     return table.select("schedule_id", F.col("latest.price").alias("price"),
                         F.col("latest.modified_at").alias("modified_at"), "changes")
 
@@ -201,9 +195,9 @@ def soldout_stream(spark: SparkSession, availability_path: str, t: Tables, p: Al
                     .join(batch.select("schedule_id", "slot_date"),
                           ["schedule_id", "slot_date"], "left_anti"))
             merged = kept.unionByName(batch)
-        merged = materialize(merged)
-        replace_partitions(merged, extremes_path, "slot_date")
-        replace_partitions(rebuild(merged, touched), table_path, "slot_date")
+        with staged(merged, "slot-extremes") as merged:
+            replace_partitions(merged, extremes_path, "slot_date")
+            replace_partitions(rebuild(merged, touched), table_path, "slot_date")
 
     writer = current.writeStream.outputMode("update").foreachBatch(per_batch)
     return run_available(writer, checkpoint, available_now)

@@ -6,12 +6,13 @@ import decimal
 
 import duckdb
 
+from lotwatch.schemas import HISTORY_SCHEMAS
 from lotwatch.sources.tables import TABLE_NAMES
 
 
 def duck_over_folder(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in TABLE_NAMES:
+    for name in [*TABLE_NAMES, *HISTORY_SCHEMAS]:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
 

@@ -6,11 +6,13 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from lotwatch.plans import runs
+from lotwatch.params import AlertParams
+from lotwatch.plans import deactivation, digest, pricing, runs, soldout
 from lotwatch.sources import sinks
 from lotwatch.sources.snapshot import SchemaMismatch, land_snapshot, landed_counts
 from lotwatch.sources.tables import read_tables
 from tests.conftest import data_dir
+from tests.tables import tables
 
 RUN = "2026-01-20 15:25:00"
 
@@ -85,3 +87,12 @@ def test_run_over_landed_sources_gives_the_same_reports(spark, source, scratch):
                                       land_sources=True).first()
     assert tuple(landed) == tuple(direct)
     assert os.path.isdir(sinks.run_path(f"{scratch}/landed", "snapshot/availability", RUN))
+
+
+def test_placeholder_lines_show_whole_seconds(spark):
+    none = tables(spark)
+    p = AlertParams(last_run="2026-01-20 11:26:02.500000")
+    reports = [deactivation.deactivated_listings(none, p), pricing.price_update_summary(none, p),
+               soldout.soldout_summary(none, p)]
+    lines = [r.line for r in digest.digest_rows(spark, *reports, p).collect()]
+    assert len(lines) == 3 and all(line.endswith(" since 2026-01-20 11:26:02") for line in lines)

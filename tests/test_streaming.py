@@ -1,6 +1,8 @@
 """Streaming jobs: alerts emitted once across restarts, repeats and late rows; tables
 that converge to the batch results whatever the batch boundaries."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -106,20 +108,68 @@ def test_params_default_today(source):
     assert isinstance(p, AlertParams) and p.today_date == "2026-01-20"
 
 
-def test_bucket_upsert_is_idempotent(spark, scratch):
-    from lotwatch.streaming.common import upsert_by_bucket
+def test_batches_write_their_own_rows_and_merge_now_and_then(spark, scratch):
+    from lotwatch.streaming.common import VersionedRows
+
+    newest = lambda rows: rows.groupBy("k").agg(F.max("v").alias("v"))
+    table = VersionedRows(spark, f"{scratch}/table", "k long, v long", newest, merge_every=3)
+    folders = lambda kind: sorted(os.listdir(f"{scratch}/table/{kind}"))
+    want = {}
+    for batch_id in range(8):
+        rows = {batch_id: 10, 1: batch_id}  # one new key, and a later value of an old one
+        want = {k: max(v, want.get(k, v)) for k, v in [*want.items(), *rows.items()]}
+        for _ in range(2):  # a replayed batch writes the same values again
+            table.add(spark.createDataFrame(list(rows.items()), "k long, v long"), batch_id)
+        assert spark.read.parquet(f"{scratch}/table/changes/batch={batch_id}").count() == len(rows)
+        want = {k: max(v, rows.get(k, v)) for k, v in want.items()}
+        assert {r.k: r.v for r in table.read().collect()} == want
+    assert folders("merged") == ["upto=2", "upto=5"]
+    assert folders("changes") == [f"batch={i}" for i in range(3, 8)]
+
+
+def test_latest_price_stream_merges_while_it_runs(spark, source, scratch):
+    t, _ = source
+    out, ckpt, feed = f"{scratch}/latest", f"{scratch}/ckpt", f"{scratch}/feed"
+    for part in range(4):
+        t.schedule_price.filter(F.pmod("schedule_id", F.lit(4)) == part).write.mode("append").parquet(feed)
+        streams.latest_price_stream(spark, feed, out, ckpt, merge_every=2)
+    assert os.path.exists(f"{out}/table/merged/upto=3/_SUCCESS")
+    assert rows_of(streams.read_latest_prices(spark, out)) == rows_of(pricing.latest_schedule_price(t))
+
+
+@pytest.fixture
+def as_if_large(spark):
+    """Plan joins and partitions of a small test as those of large tables."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key in settings:
+        spark.conf.unset(key)
 
-    def merge(rows):
-        return rows.groupBy("k").agg(F.max("v").alias("v"))
 
-    path = f"{scratch}/table"
-    first = spark.createDataFrame([(1, 10), (2, 20), (3, 30)], "k long, v long")
-    upsert_by_bucket(spark, first, path, "k", merge, buckets=4)
-    update = spark.createDataFrame([(2, 25)], "k long, v long")
-    upsert_by_bucket(spark, update, path, "k", merge, buckets=4)
-    upsert_by_bucket(spark, update, path, "k", merge, buckets=4)  # the same batch again
-    got = sorted((r.k, r.v) for r in spark.read.parquet(path).collect())
-    assert got == [(1, 10), (2, 25), (3, 30)]
+def test_changes_of_one_schedule_are_joined_in_several_tasks(spark, source, scratch, as_if_large):
+    t, p = source
+    matched = pricing.schedule_context(t).select("schedule_id")
+    hot = (t.schedule_price.join(matched, "schedule_id", "left_semi").groupBy("schedule_id").count()
+           .orderBy(F.desc("count")).first()["schedule_id"])
+    feed = t.schedule_price.filter(F.col("schedule_id") == hot)
+    feed.coalesce(1).write.parquet(f"{scratch}/feed")
+    rows = {}
+    for name, bound in (("salted", 0), ("sent", 1_000_000)):
+        streams.price_update_stream(spark, f"{scratch}/feed", t, p, f"{scratch}/{name}", f"{scratch}/{name}-ckpt",
+                                    broadcast_rows=bound)
+        rows[name] = spark.read.parquet(f"{scratch}/{name}")
+    assert rows_of(rows["salted"]) == rows_of(rows["sent"])
+    assert rows["salted"].count() >= pricing.distinct_changes(feed).count() > 8
+    assert rows["salted"].select(F.input_file_name()).distinct().count() > 2
+
+
+def test_streams_leave_no_copies_behind(spark, source, scratch):
+    t, p = source
+    shared = f"{spark.conf.get('spark.checkpoint.dir')}/lotwatch"
+    streams.price_change_rate_stream(spark, f"{data_dir('sf0.001')}/schedule_price.parquet", f"{scratch}/o", f"{scratch}/c")
+    assert not [name for name in os.listdir(shared) if name.startswith("price-change-pairs")]
 
 
 @pytest.mark.parametrize("job, like", [
