@@ -27,7 +27,7 @@ INSULTS = ("idiot", "moron", "stupid", "dumb", "loser", "scum", "trash", "clown"
 YOU = ("you", "your", "you're", "du", "dich", "dir", "dein", "ihr", "euch", "tu", "toi", "te", "vous",
        "votre", "tú", "ti", "usted", "ustedes", "vosotros")
 NEAR_WORDS = 5
-LEARNED_WORDS = 20_000
+SAMPLE_ROWS = 40_000
 STEM_BYTES = 5
 STEM = np.uint64(0x5DEECE66D)  # keeps the hash of a stem apart from that of an equal word
 FEATURES = ("lexicon", "lexicon_words", "near_you", "capitals", "punctuation", "obfuscated")
@@ -103,28 +103,32 @@ def _labelled_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def learn_lexicon(labelled: DataFrame, least_texts: int = 3, least_share: float = 0.7) -> np.ndarray:
-    """Words and stems found in at least ``least_texts`` texts, of which at least ``least_share`` are toxic:
-    the ``LEARNED_WORDS`` most frequent of them at most."""
+    """Words and stems found in at least ``least_texts`` toxic texts that make up at least ``least_share``
+    of all that hold them. The sample of labelled texts bounds their number."""
     found = (labelled.select("text", "label").mapInArrow(_labelled_words, "word long, n long, toxic long")
              .groupBy("word").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
              .filter((F.col("toxic") >= least_texts) & (F.col("toxic") >= least_share * F.col("n")))
-             .orderBy(F.desc("toxic"), "word").limit(LEARNED_WORDS).collect())
+             .select("word").collect())
     return np.array([r["word"] for r in found], np.int64).view(np.uint64)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, id_col: str = "doc_id",
-                   text_col: str = "text", label_col: str = "toxic") -> DataFrame:
+                   text_col: str = "text", label_col: str = "toxic", sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """Each row's id and ``score``, the probability that its text is toxic.
 
     Learns from the labelled rows of ``docs`` that are ``usable``: a half for the lexicon, the rest
-    for the trees and their calibration. Only texts enter the features; NULL and empty texts have
+    for the trees and their calibration. Of more than ``sample_rows`` labels, about that many are drawn
+    by a hash of the id and sent to the tasks, so texts are never shuffled to meet their labels. Rows
+    that share an id share its label, and each is learned from. Only texts enter the features; NULL and empty texts have
     all features 0. Rows without a label or an id are not learned from. If the labels hold only one
     class, every score is that class's share.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"),
                        F.coalesce(usable, F.lit(False)).alias("usable"))
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label")).dropna()
-    labelled = (rows.filter("usable").join(known, "id")
+    share = min(1.0, sample_rows / max(known.count(), 1))
+    known = known.filter(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    labelled = (rows.filter("usable").join(F.broadcast(known), "id")
                 .withColumn("part", F.pmod(F.xxhash64("id", F.lit("part")), F.lit(8))))
     lexicon = np.union1d(word_keys(INSULTS), learn_lexicon(labelled.filter("part < 4")))
 
