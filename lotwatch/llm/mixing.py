@@ -167,4 +167,4 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     plan = mix_sources(spark.read.parquet(f"{sf_dir}/documents.parquet"))
     return (plan.select("doc_id", "size", "source_size", "target", "taken",
                         F.array_min(F.transform("takes", lambda t: t["position"])).alias("first_due"))
-            .orderBy("first_due"))
+            .orderBy("first_due", "doc_id"))
