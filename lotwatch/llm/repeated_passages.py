@@ -14,8 +14,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from lotwatch.llm.textbytes import byte_codes, chunks, column_bytes, mix
 from lotwatch.session import store
@@ -228,9 +229,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     return cut.select("row.*", *new)
 
 
-def whole_characters(kept: Column) -> Column:
+@F.arrow_udf(StringType())
+def whole_characters(kept: pa.Array) -> pa.Array:
     """The kept bytes as text. Removal may cut a character in two; its loose bytes are dropped."""
-    return F.replace(F.make_valid_utf8(kept.cast("string")), F.lit("\ufffd"), F.lit(""))
+    return pa.array([None if b is None else b.decode("utf-8", "ignore") for b in kept.to_pylist()], pa.string())
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
