@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwatch.params import DEFAULT_RUN_TIME, AlertParams, resolve_params
-from lotwatch.plans import (bookings, catalogue, deactivation, digest, forecast, history, pricing,
-                            quality, runs, soldout, transitions)
+from lotwatch.plans import (bookings, catalogue, deactivation, digest, forecast, history, offers,
+                            pricing, quality, runs, soldout, transitions)
 from lotwatch.session import fresh_dir
 from lotwatch.sources import sinks, snapshot, sql
 from lotwatch.sources.tables import Tables, read_table, read_tables, table_path
@@ -313,8 +313,31 @@ def booking_pace_outlook(spark, source_dir, run_time=DEFAULT_RUN_TIME) -> DataFr
     return bookings.booking_pace_outlook(t, read_table(spark, source_dir, "availability_pace"), p)
 
 
+# ---------------------------------------------------------------- offers
+
+def offer_calendar(spark, source_dir, run_time=DEFAULT_RUN_TIME) -> DataFrame:
+    t, p = _load(spark, source_dir, run_time)
+    path, calendar = f"{fresh_dir(spark, 'offer_calendar')}/table", offers.offer_calendar(t, p)
+    sinks.write_table(calendar, path, key=["slot_date", "child_id"])
+    return spark.read.schema(calendar.schema).parquet(path)
+
+
+def soldout_alternatives(spark, source_dir, run_time=DEFAULT_RUN_TIME) -> DataFrame:
+    t, p = _load(spark, source_dir, run_time)
+    return offers.soldout_alternatives(t, p)
+
+
+def airport_price_position(spark, source_dir, run_time=DEFAULT_RUN_TIME) -> DataFrame:
+    t, p = _load(spark, source_dir, run_time)
+    return offers.airport_price_position(t, p)
+
+
 # ---------------------------------------------------------------- catalogue
 
+def deactivation_alert_audit(spark, source_dir) -> DataFrame:
+    return history.deactivation_alert_audit(read_table(spark, source_dir, "listing_snapshot"), AlertParams())
+
+
 def listing_history(spark, source_dir) -> DataFrame:
     path = f"{fresh_dir(spark, 'listing_history')}/table"
     periods = history.listing_history(read_table(spark, source_dir, "listing_snapshot"))
