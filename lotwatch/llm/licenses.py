@@ -76,9 +76,9 @@ NAMES = {
        for number in versions for tail in [f"-{number}" if number else ""]},
 }
 
-HINT = (r"(?i)licen[sc]|copyright|copyleft|creative commons|public domain|\bspdx\b|\bcc0|\bcc[- ]by\b|gpl\b|gplv"
-        r"|warrant(?:y|ies)\b|redistribut|hereby granted|(?:released|distributed|available|published) under\b")
 GRANT = re.compile(r"licen[sc]|releas|distribut|publish|provided|available|terms|spdx|copyright|gpl|\bcc\b", re.I)
+# Every short notice stands near a word of GRANT, and every 32 words of a longer one hold one of those or of these.
+LONG_NOTICE_WORDS = r"\b(?:the|of|to|and|or|this|that|any)\b"
 SPELLINGS = [(re.compile(a, re.I | re.M), b) for a, b in (
     (r"^(?=[^\w\n]*[\w .,-]{2,60} licen[sc]e[ \t]*$)", " under "),  # a title
     (r"""licen[sc]e(?:[- ]identifier)?["']?[ \t]*[:=]|^#+[ \t]*licen[sc]e[ \t]*$|\bterms(?: and conditions)?\b""", " under "), (r"(?<=\w)/(?=\w)", " or "),
@@ -90,6 +90,7 @@ STRETCH = 40  # words of a long notice that are enough
 SEED = 4
 GAP = 8
 AROUND = 3
+WINDOW = 64
 TRIED = 8  # long notices compared with a block
 LEAST_ALIKE = 0.8
 
@@ -138,6 +139,7 @@ class Matcher:
             size = self.seed_size(notice)
             for at in range(len(notice) - size + 1):
                 self.seeds[notice[at:at + size]].add(i)
+        self.openers = {seed[0] for seed in self.seeds}
         self.tools: dict[int, tuple] = {}
 
     @staticmethod
@@ -156,8 +158,8 @@ class Matcher:
         them, and those notices."""
         begin = end = 0
         near: set[int] = set()
-        for at in range(len(words)):
-            for size in (1, 2, SEED):
+        for at, word in enumerate(words):
+            for size in (1, 2, SEED) if word in self.openers else ():
                 hit = self.seeds.get(tuple(words[at:at + size]))
                 if hit:
                     if near and at > end + GAP:
@@ -212,23 +214,41 @@ class Matcher:
                     break
         return max(found, default=None, key=lambda f: f[:3])
 
-    def find(self, text: str) -> list[tuple[int, int, str, float, float, list[str]]]:
-        """Each notice's first and last line, license, saving, likeness and differing words."""
-        words, lines = split_words(text)
-        written = text.split("\n")
-        found, left = [], [(0, len(words))]
+    def search(self, words: list[str], start: int, stop: int) -> Iterator[tuple[int, int, int, float, float, list[str]]]:
+        """The notices among these words: each one's first word and the word after it, its number, saving,
+        likeness and differing words. The best is taken first, then those in what is left on both sides."""
+        left = [(start, stop)]
         while left:
             start, stop = left.pop()
             for begin, end, near in self.blocks(words[start:stop]):
                 begin, end = begin + start, end + start
                 if match := self.best(words[begin:end], near):
                     _, alike, saved, i, (_, a, b, _, differ) = match
-                    first, last = lines[begin + a], lines[begin + b - 1]
-                    if len(self.notices[i]) >= SHORT or GRANT.search("\n".join(written[max(first - 2, 0):last])):
-                        found.append((first, last, self.names[i], saved, alike, differ))
+                    yield begin + a, begin + b, i, saved, alike, differ
                     left += [(begin, begin + a), (begin + b, end)]
                     if begin + b < end and words[begin + b] in ("or", "and"):  # one more license
                         words[begin + b] = "under"
+
+    def find(self, text: str) -> list[tuple[int, int, str, float, float, list[str]]]:
+        """Each notice's first and last line, license, saving, likeness and differing words.
+
+        A block of very many notices is searched in windows of twice the longest notice it can hold. Notices
+        that begin in the second half of a window are left to the next one, which holds them whole, so the
+        time grows with the length of the text."""
+        words, lines = split_words(text)
+        written = text.split("\n")
+        found = []
+        for begin, end, near in self.blocks(words):
+            half = max(WINDOW, 2 * max(len(self.notices[i]) for i in near))
+            while begin < end:
+                stop = min(begin + 2 * half, end)
+                turn = end if stop == end else begin + half
+                own = [f for f in self.search(words, begin, stop) if f[0] < turn]
+                for a, b, i, saved, alike, differ in own:
+                    first, last = lines[a], lines[b - 1]
+                    if len(self.notices[i]) >= SHORT or GRANT.search("\n".join(written[max(first - 2, 0):last])):
+                        found.append((first, last, self.names[i], saved, alike, differ))
+                begin = max([turn, *(f[1] for f in own)])
         return sorted(found, key=lambda f: f[:3])
 
 
@@ -242,7 +262,7 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     kept = default_notices() if notices is None else dict(notices)
     likely = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     if notices is None:
-        likely = likely.filter(F.col("text").rlike(HINT))
+        likely = likely.filter(F.col("text").rlike(f"(?i){GRANT.pattern}|{LONG_NOTICE_WORDS}"))
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = None
