@@ -84,14 +84,16 @@ def chunk_table(pages: DataFrame, id_col: str = "page_id", payload_col: str = "h
               F.coalesce(F.col(url_col), F.lit(""))).alias("record_id"),
         F.col(id_col).cast("string").alias("id"), F.regexp_replace(url_col, r"[\r\n]", " ").alias("url"),
         F.when(revisit, F.lit("")).otherwise(payload).alias("payload"),
-        F.octet_length(payload).alias("size"), "payload_digest", "refers_to",
-        n_chunks.alias("n_chunks"), F.explode(F.sequence(F.lit(1), n_chunks)).alias("chunk"))
-    part = F.when(F.col("n_chunks") == 1, F.col("payload")).otherwise(
-        F.substring("payload", (F.col("chunk") - 1) * chunk_chars + 1, F.lit(chunk_chars)))
+        F.octet_length(payload).alias("size"), "payload_digest", "refers_to", n_chunks.alias("n_chunks"))
+    # All parts are cut in one pass, and the rows of the parts no longer hold the payload.
+    parts = F.when(F.col("n_chunks") == 1, F.array("payload")).otherwise(
+        F.regexp_extract_all("payload", F.lit(f"(?s).{{1,{chunk_chars}}}"), F.lit(0)))
+    rows = rows.select("*", F.posexplode(parts).alias("chunk", "part")).drop("payload").withColumn(
+        "chunk", F.col("chunk") + 1)
     head = F.when(F.col("chunk") == 1, F.concat(
         F.lit(f"HTTP/1.1 200 OK{CRLF}Content-Type: text/html; charset=utf-8{CRLF}Content-Length: "),
         F.col("size").cast("string"), F.lit(BREAK))).otherwise(F.lit(""))
-    rows = rows.withColumn("block", F.concat(head, part))
+    rows = rows.withColumn("block", F.concat(head, F.col("part")))
     first, split = F.col("chunk") == 1, F.col("n_chunks") > 1
     record = F.concat(_lines(
         F.lit("WARC/1.1"),
