@@ -6,11 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotwatch.functions import convert_zone, is_status, listing_label, utilization_denominator, utilization_pct
+from lotwatch.functions import convert_zone, is_status, listing_label, utilization_pct
 from lotwatch.operators.joins import schedule_availability_join
 from lotwatch.params import AlertParams, date_lit
 from lotwatch.plans.pricing import distinct_changes
-from lotwatch.plans.soldout import bookable_slots, distinct_airports
+from lotwatch.plans.soldout import bookable_slots, distinct_airports, is_soldout
 from lotwatch.sources.tables import Tables
 
 ALERT_COLUMNS = ["child_id", "slot_date", "seen_on", "alert", "parent_id", "label", "utilization"]
@@ -133,10 +133,7 @@ def soldout_alerts_once(t: Tables, pace: DataFrame, p: AlertParams) -> DataFrame
     seen = listing_days(earlier.select(*columns).unionByName(current.select(*columns)), t.schedule,
                         "seen_on", "slot_date").join(alert_children(t, p), "listing_id")
     seen = seen.withColumn("booked", F.when(F.col("all_yes"), F.col("min_booked")).otherwise(F.col("max_booked")))
-    full = utilization_denominator("booked", "capacity").cast("long")
-    soldout = ((F.col("capacity") != p.excluded_capacity) & (full > 0)
-               & (F.col("booked").cast("long") * 100 >= full * p.threshold_pct))
-    seen = seen.withColumn("soldout", F.coalesce(soldout, F.lit(False)))
+    seen = seen.withColumn("soldout", is_soldout("booked", "capacity", p))
     before = F.lag("soldout", 1, False).over(Window.partitionBy("listing_id", "slot_date").orderBy("seen_on"))
     return (seen.withColumn("before", before).filter(F.col("soldout") != F.col("before"))
             .withColumn("alert", F.when(F.col("soldout"), "sold out").otherwise("freed"))

@@ -3,7 +3,7 @@ roll-up of slot availability."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwatch.functions import (ascii_label, is_status, listing_label, pick_by_flag,
@@ -199,17 +199,28 @@ def airport_capacity_by_date(t: Tables, p: AlertParams) -> DataFrame:
                  F.sum("max_booked").alias("booked")))
 
 
+def is_soldout(booked: str, capacity: str, p: AlertParams) -> Column:
+    """Whether a child-day is used up to the threshold: false for the excluded capacity and where either
+    count is NULL or there is nothing to book."""
+    full = utilization_denominator(booked, capacity).cast("long")
+    return F.coalesce((F.col(capacity) != p.excluded_capacity) & (full > 0)
+                      & (F.col(booked).cast("long") * 100 >= full * p.threshold_pct), F.lit(False))
+
+
 def parent_soldout_share(t: Tables, p: AlertParams) -> DataFrame:
     """Share of an active parent's children sold out on each coming date."""
     parents = (t.listing.filter(is_status("status", p.active_status))
                .select(F.col("listing_id").alias("parent_id")))
-    daily = (daily_availability(t, p, today=p.today_date).select("listing_id", "slot_date")
+    daily = (daily_availability(t, p, today=p.today_date)
              .join(t.listing.select("listing_id", "parent_id"), "listing_id")
              .join(parents, "parent_id", "left_semi"))
-    sold = (soldout_rows(t, p).select(F.col("child_id").alias("listing_id"),
-                                      F.col("soldout_date").alias("slot_date"))
-            .distinct().withColumn("__sold", F.lit(1)))
-    rows = daily.join(sold, ["listing_id", "slot_date"], "left")
+    # A child is sold out if any of its booking-mode rows makes it so, and only with an airport.
+    yes = F.coalesce(is_status("mode_flag", p.yes_flag), F.lit(False))
+    modes = (soldout_children(t, p).groupBy(F.col("child_id").alias("listing_id"))
+             .agg(F.some(yes).alias("some_yes"), F.some(~yes).alias("some_other")))
+    sold = ((F.col("some_yes") & is_soldout("min_booked", "capacity", p))
+            | (F.col("some_other") & is_soldout("max_booked", "capacity", p)))
+    rows = daily.join(modes, "listing_id", "left").withColumn("__sold", F.when(sold, 1))
     out = (rows.groupBy("parent_id", "slot_date")
            .agg(F.count(F.lit(1)).alias("children"),
                 F.count("__sold").alias("soldout")))
