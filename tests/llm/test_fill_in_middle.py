@@ -6,7 +6,6 @@ import random
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from lotwatch.llm import fill_in_middle as fim
 from lotwatch.llm.textbytes import CHUNK_BYTES
