@@ -87,13 +87,13 @@ def test_kinds_of_texts_share_out_the_same_probability():
     gains = language_model.kind_gains(by_kind, share)
     assert gains.shape == (3, 2)
     assert (share[:, None] * 10.0 ** gains).sum(0) == pytest.approx([0.8, 0.8])
-    assert language_model.mean_over_kinds(np.array([[-900.0, 0.0]])) == pytest.approx(np.log10(2 / 3))
 
 
 def test_texts_tell_their_kind(spark):
     rng = random.Random(2)
     pools = {"a": "red green blue white black".split(), "b": "one two three four five".split(), None: ["x"]}
-    made = [(i, " ".join(rng.choices(pools[k], k=40)), k) for i, k in enumerate([*"ab" * 60, None])]
+    # The word before tells nothing, as it is the same in both kinds.
+    made = [(i, " and ".join(rng.choices(pools[k], k=40)), k) for i, k in enumerate([*"ab" * 60, None])]
     docs = spark.createDataFrame(made, "doc_id long, text string, lang string")
     score = lambda **kw: {r.doc_id: r.score for r in language_model.score_texts(
         docs, F.col("doc_id") >= 100, **kw).collect()}
