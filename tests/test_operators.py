@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotwatch.functions import text_of
+from lotwatch.functions.columns import null_default
+from lotwatch.operators import filters, joins
 from lotwatch.operators.graph import bipartite_components, chain_roots, connected_components
 from lotwatch.operators.windows import previous_in_order
 from lotwatch.plans import catalogue, quality
@@ -191,3 +193,27 @@ def test_timestamps_print_as_stored_in_any_session_zone(spark):
         assert df.select(text_of("t", df.schema["t"].dataType)).first()[0] == "2026-03-08 02:30:00"
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_filters_leave_nulls_out(spark):
+    rows = [(1, "Active ", 45, "2026-01-20 10:00:00"), (2, "in-active", 46, "2026-01-20 09:00:00"),
+            (3, None, None, None), (4, "ACTIVE", 45, "2026-01-19 09:00:00")]
+    df = spark.createDataFrame(rows, "id int, status string, code int, at string").withColumn(
+        "at", F.col("at").cast("timestamp_ntz"))
+    ids = lambda kept: sorted(r.id for r in kept.collect())
+    assert ids(filters.status_filter(df, "status", "active")) == [1, 4]
+    assert ids(filters.status_filter(df, "status", "active", negate=True)) == [2]
+    assert ids(filters.code_filter(df, "code", 45)) == [1, 4]
+    # The cutoff itself is out.
+    assert ids(filters.changed_since(df, "at", "2026-01-20 11:00:00", 2)) == [1]
+
+
+def test_existence_join_keeps_each_row_once(spark):
+    left = spark.createDataFrame([(1,), (1,), (2,), (None,)], "id int")
+    right = spark.createDataFrame([(1,), (1,), (3,), (None,)], "other int")
+    assert [r.id for r in joins.existence_join(left, right, "id", "other").collect()] == [1, 1]
+
+
+def test_null_default(spark):
+    df = spark.createDataFrame([(None,), (0,), (7,)], "n int")
+    assert [r[0] for r in df.select(null_default("n", 5)).collect()] == [5, 0, 7]
