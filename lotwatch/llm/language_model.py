@@ -20,6 +20,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +41,7 @@ BATCH_BYTES = 1 << 15
 RATE = 0.3
 FREQUENT_SHARE = 2e-6  # so there are at most 500,000 frequent words
 KINDS = 16
-PAIRS = 2_000_000  # pairs of words that a task counts before it passes them on
+PAIRS = 4_000_000  # pairs of a context and a word that a task counts before it passes them on
 MIXED_PART = 10  # one training text in so many teaches the mixer's weights; all others fill its tables
 KIND_TRUST = 0.98  # the weight of a kind's own word shares; the rest goes to those of all texts
 END = b"\n"
@@ -360,52 +362,51 @@ def likeliest_kind(vocabulary: Vocabulary, own: Tokens) -> np.ndarray:
 def steps_to_write(vocabulary: Vocabulary, own: Tokens) -> tuple[tuple[np.ndarray, ...], np.ndarray, np.ndarray]:
     """What the mixer is told of each token, and for tokens outside the vocabulary: whether the text
     foretells such a word, and whether it is this very word."""
-    place, gate = word_contexts.repeats(own.words, own.text, own.starts)
+    behind = word_contexts.contexts(own.words, own.starts)
+    place, gate = word_contexts.repeats(own.words, own.text, own.starts, behind)
     foretold = own.symbol[place]
     rare = (own.symbol == 0) & (gate > 0) & (foretold == 0)
-    return ((own.symbol, foretold, gate, likeliest_kind(vocabulary, own)[own.text],
-             word_contexts.context_rows(own.words, own.starts)), rare, rare & (own.words[place] == own.words))
+    return ((own.symbol, foretold, gate, likeliest_kind(vocabulary, own)[own.text], behind[0]),
+            rare, rare & (own.words[place] == own.words))
 
 
-def _learn_rows(texts: DataFrame, vocabulary: Broadcast, codes: Broadcast, plain: np.ndarray) -> np.ndarray:
-    """What each previous word adds to the log odds of the next word's bits. Pairs of a hashed
-    previous word and a next word are counted in each task and added up by the former."""
+def _learn_contexts(texts: DataFrame, vocabulary: Broadcast, codes: Broadcast, plain: np.ndarray,
+                    slots: int) -> np.ndarray:
+    """What the word before a word adds to the log odds of its bits. Pairs of a previous word and the word
+    behind it are counted in each task and added up by the table's rows, which are filled on their own."""
+    low = np.uint64(word_contexts.RANK_BITS)
+
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size, waiting = len(vocabulary.value.hashes) + 1, []
+        waiting, rank = [], np.empty(len(codes.value.order), np.uint64)
+        rank[codes.value.order] = np.arange(len(rank))
         for _, data, bounds in chunks(batches, "text"):
             own = tokens(vocabulary.value, data, bounds, learning=True)
-            waiting.append(word_contexts.context_rows(own.words, own.starts) * size + own.symbol)
+            waiting.append((word_contexts.contexts(own.words, own.starts)[0] >> low << low) | rank[own.symbol])
             if sum(map(len, waiting)) > PAIRS:
-                yield packed(np.concatenate(waiting), size)
+                yield packed(np.concatenate(waiting))
                 waiting = []
         if waiting:
-            yield packed(np.concatenate(waiting), size)
+            yield packed(np.concatenate(waiting))
 
-    def packed(pairs: np.ndarray, size: int) -> pa.RecordBatch:
+    def packed(pairs: np.ndarray) -> pa.RecordBatch:
         pairs, n = np.unique(pairs, return_counts=True)
-        rows, first = np.unique(pairs // size, return_index=True)
-        cut = lambda values: [part.astype(np.int32).tobytes() for part in np.split(values, first[1:])]
-        return pa.record_batch([pa.array(rows.astype(np.int32)), pa.array(cut(pairs % size)), pa.array(cut(n))],
-                               names=["row", "symbols", "n"])
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row, total = None, np.zeros(len(vocabulary.value.hashes) + 1)
-        odds = lambda: pa.record_batch([pa.array([row], pa.int32()), pa.array([word_contexts.context_odds(
-            codes.value.node_counts(total), plain).tobytes()])], names=["row", "odds"])
-        for batch in batches:
-            for at, symbols, n in zip(*(column.to_pylist() for column in batch.columns)):
-                if row is not None and at != row:
-                    yield odds()
-                    total[:] = 0
-                row = at
-                total[np.frombuffer(symbols, np.int32)] += np.frombuffer(n, np.int32)
-        if row is not None:
-            yield odds()
-
-    table = np.zeros((word_contexts.ROWS, len(plain)), np.int8)
-    for r in (texts.mapInArrow(count_pairs, "row int, symbols binary, n binary")
-              .repartition("row").sortWithinPartitions("row").mapInArrow(add_up, "row int, odds binary").collect()):
-        table[r["row"]] = np.frombuffer(r["odds"], np.int8)
+        rows, first = np.unique(pairs >> np.uint64(54), return_index=True)
+        cut = lambda values: [part.tobytes() for part in np.split(values, first[1:])]
+        return pa.record_batch([pa.array(rows.astype(np.int32)), pa.array(cut(pairs)), pa.array(cut(n.astype(np.int32)))],
+                               names=["row", "pairs", "n"])
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        each = ((row, pairs, n) for batch in batches for row, pairs, n in zip(*(c.to_pylist() for c in batch.columns)))
+        for row, parts in groupby(each, key=itemgetter(0)):
+            _, pairs, n = zip(*parts)
+            states = word_contexts.fill_row(codes.value, plain, np.frombuffer(b"".join(pairs), np.uint64),
+                                            np.frombuffer(b"".join(n), np.int32), slots)
+            yield pa.record_batch([pa.array([row], pa.int32()), pa.array([states.tobytes()])], names=["row", "states"])
+
+    table = np.zeros((word_contexts.ROWS, slots), np.uint16)
+    for r in (texts.mapInArrow(count_pairs, "row int, pairs binary, n binary")
+              .repartition("row").sortWithinPartitions("row").mapInArrow(fill, "row int, states binary").collect()):
+        table[r["row"]] = np.frombuffer(r["states"], np.uint16)
     return table
 
 
@@ -472,12 +473,13 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id",
     of_kinds = [np.append(symbol_counts[0] * own.sum() / max(n.sum(), 1), own) for own in by_kind.T]
     of_kinds = np.stack([np.zeros(len(plain), np.int8), *(
         word_contexts.context_odds(codes.node_counts(own), plain) for own in of_kinds if own.sum())])
-    # The weights are learned on texts that the table of previous words has not seen.
+    # The weights are learned on texts that the table of contexts has not seen.
     learned = rows.filter(~F.coalesce("held_out", F.lit(False)))
     for_weights = F.pmod(F.xxhash64("text"), F.lit(MIXED_PART)) == 0
     shared_codes = spark.sparkContext.broadcast(codes)
-    words_model = word_contexts.WordModel(codes, plain, of_kinds, _learn_rows(
-        learned.filter(~for_weights).select("text"), vocabulary, shared_codes, plain))
+    words_model = word_contexts.WordModel(codes, plain, of_kinds, _learn_contexts(
+        learned.filter(~for_weights).select("text"), vocabulary, shared_codes, plain,
+        word_contexts.row_slots(n_train)))
     word_contexts.finish(words_model, _learn_weights(learned.filter(for_weights).select("text"), vocabulary,
                                                      spark.sparkContext.broadcast(words_model)))
     mixing = spark.sparkContext.broadcast(words_model)

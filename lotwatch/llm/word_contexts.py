@@ -3,24 +3,31 @@ predictors say what the next bit will be.
 
 A word's code follows from its count, so frequent words take few bits; all rare words share one
 escape code and are spelled by other means. The predictors of a bit are the words' counts, the
-counts in the text's kind, the counts behind the same previous word (hashed), and what followed the
-last time that the text held the same one or two words. A mixer weighs them; a gate picks its
-weights by how well the text has repeated itself so far. A last stage corrects the mixed
-probability by what such predictions came to. Word order thus changes a text's score.
+counts in the text's kind, the counts behind the same previous word, and what followed the last
+time that the text held the same one or two words. A mixer weighs them; a gate picks its weights by
+how well the text has repeated itself so far. A last stage corrects the mixed probability by what
+such predictions came to. Word order thus changes a text's score.
+
+The counts behind previous words are states in one hashed table. A state keeps a check of its
+context, so that another context that falls on its slot is told nothing instead of something wrong.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 
 from lotwatch.llm.textbytes import mix
 
-ROWS = 128  # hashed contexts of the previous word; the table's other side grows with the vocabulary
+ROWS = 1024  # of the table of contexts; each is filled on its own, from the contexts that hash to it
+MOST_SLOTS = 1 << 14  # in a row
+RANK_BITS = 22  # a context is the other 42 bits of a hash
 GATES = 7
 STEPS = 33
+FINE = 16  # parts of a step in which probabilities are worked out once
 SLICE = 1 << 14  # words worked on at once
 TRUST = 4.0  # how many sightings a context needs to weigh as much as the counts of all text
 SCALE = 8  # table entries are log odds in eighths
@@ -32,6 +39,7 @@ class Codes:
     first: np.ndarray
     node: np.ndarray
     bit: np.ndarray
+    order: np.ndarray  # the symbols by code, so that those with the same beginning stand together
 
     def node_counts(self, n: np.ndarray) -> np.ndarray:
         """How often a 0 and a 1 are taken at each node by symbols that occur ``n`` times."""
@@ -49,9 +57,13 @@ def make_codes(n: np.ndarray) -> Codes:
     first = np.concatenate([[0], np.cumsum(length)])
     left = np.repeat(first[1:], length) - np.arange(first[-1])
     code = np.repeat(code, length)
-    before = (np.int64(1) << (np.repeat(length, length) - left)) | (code >> left)
-    return Codes(first, np.unique(before, return_inverse=True)[1].astype(np.int32),
-                 ((code >> (left - 1)) & 1).astype(np.int8))
+    depth = np.repeat(length, length) - left
+    before = (np.int64(1) << depth) | (code >> left)
+    # Nodes within four bits of each other get neighbouring numbers, so that what is known of them lies together.
+    near, low = before >> (depth & 3), np.int64(1) << (depth & 3)
+    node = np.unique((near << 4) | low | (before & (low - 1)), return_inverse=True)[1]
+    return Codes(first, node.astype(np.int32),
+                 ((code >> (left - 1)) & 1).astype(np.int8), order)
 
 
 def plain_odds(counts: np.ndarray) -> np.ndarray:
@@ -65,12 +77,61 @@ def context_odds(counts: np.ndarray, plain: np.ndarray) -> np.ndarray:
     return np.clip(np.round((own - plain) * SCALE), -127, 127).astype(np.int8)
 
 
-def context_rows(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The hashed context of each word, which is the word before it. A text's first word has row 0."""
-    rows = np.zeros(len(words), np.int64)
-    rows[1:] = words[:-1] >> np.uint64(64 - 7)
-    rows[starts] = 0
-    return rows
+def contexts(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Hashes of what each word stands behind, a row each: the word before it, and the two before it.
+    Nothing stands before a text's first word."""
+    one = np.zeros(len(words), np.uint64)
+    one[1:] = words[:-1]
+    one[starts] = 0
+    two = np.zeros(len(words), np.uint64)
+    two[1:] = one[:-1]
+    two[starts] = 0
+    return np.stack([mix(one + np.uint64(1)), mix(mix(one + np.uint64(2)) + two)])
+
+
+def row_slots(n_words: int) -> int:
+    """How many slots a row has for so many words of training: more the more words, within bounds."""
+    return int(np.clip(4 * n_words // ROWS, 64, MOST_SLOTS)) // 16 * 16
+
+
+def _slots(context: np.ndarray, node: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray]:
+    """The slot in its row and the check of each state, from 32 bits of its context. Sixteen nodes in
+    a row share their slots' neighbourhood."""
+    node = node.astype(np.uint32)
+    state = node >> np.uint32(4)
+    state *= np.uint32(0x9E3779B1)
+    state += context
+    slot = ((state >> np.uint32(15)) * np.uint32(slots // 16)) >> np.uint32(17)
+    slot <<= np.uint32(4)
+    slot |= (node ^ state) & np.uint32(15)
+    return slot, state.astype(np.uint8)
+
+
+def fill_row(codes: Codes, plain: np.ndarray, pairs: np.ndarray, n: np.ndarray, slots: int) -> np.ndarray:
+    """A row of the table of contexts: in each slot a state's check and what it adds to the log odds.
+    ``pairs`` are a context and the rank of a symbol seen behind it, ``n`` how often. Of states that
+    share a slot, the most frequent one has it."""
+    order = np.argsort(pairs, kind="stable")
+    pairs, n = pairs[order], n[order]
+    first = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1]))
+    pairs, n = pairs[first], np.add.reduceat(n.astype(np.int64), first)
+    context = (pairs >> np.uint64(RANK_BITS)).astype(np.uint32)
+    symbol = codes.order[(pairs & np.uint64((1 << RANK_BITS) - 1)).astype(np.int64)]
+    step, end = codes.first[symbol], codes.first[symbol + 1]
+    best = np.zeros(slots, np.uint64)
+    while len(step):  # one bit of all codes at a time; symbols that agree so far are neighbours
+        node, bit = codes.node[step], codes.bit[step]
+        first = np.flatnonzero(np.append(True, (node[1:] != node[:-1]) | (context[1:] != context[:-1])))
+        seen, ones = np.add.reduceat(n, first), np.add.reduceat(n * bit, first)
+        node = node[first]
+        adds = context_odds(np.stack([seen - ones, ones], 1), plain[node])
+        slot, check = _slots(context[first], node, slots)
+        np.maximum.at(best, slot, (seen.astype(np.uint64) << np.uint64(16)) | (check.astype(np.uint64) << np.uint64(8))
+                      | adds.view(np.uint8))
+        step = step + 1
+        more = step < end
+        step, end, context, n = step[more], end[more], context[more], n[more]
+    return best.astype(np.uint16)
 
 
 def _last_time(keys: np.ndarray) -> np.ndarray:
@@ -85,17 +146,14 @@ def _last_time(keys: np.ndarray) -> np.ndarray:
     return last
 
 
-def repeats(words: np.ndarray, text: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def repeats(words: np.ndarray, text: np.ndarray, starts: np.ndarray,
+            behind: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """For each word the place of the word that its text had behind the same two words (or else the
-    same one) before, and the gate: 0 without such a place, higher the better this foretold lately."""
-    one = np.zeros(len(words), np.uint64)
-    one[1:] = words[:-1]
-    one[starts] = 0
-    two = np.zeros(len(words), np.uint64)
-    two[1:] = one[:-1]
-    two[starts] = 0
+    same one) before, and the gate: 0 without such a place, higher the better this foretold lately.
+    ``behind`` is :func:`contexts`, when the caller holds it already."""
     own = text.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    after_one, after_two = _last_time(mix(one + own)), _last_time(mix(mix(one + own) + two))
+    after_one, after_two = (_last_time(mix(context + own)) for context in (
+        contexts(words, starts) if behind is None else behind))
     place = np.where(after_two >= 0, after_two, after_one)
     right = np.zeros((2, len(words)), bool)
     right[0, 1:] = ((place >= 0) & (words[place] == words))[:-1]
@@ -107,7 +165,7 @@ def repeats(words: np.ndarray, text: np.ndarray, starts: np.ndarray) -> tuple[np
 
 def first_weights() -> np.ndarray:
     """Where learning starts: counts, kind and previous word add up; repeats count by their gate."""
-    return np.array([[1.0, 0.9, 0.5, strength] for strength in (0, 0.5, 2, 3, 1, 3, 5)])
+    return np.array([[1.0, 0.5, 0.7, strength] for strength in (0, 0.5, 2, 3, 1, 3, 5)])
 
 
 def first_curve() -> np.ndarray:
@@ -119,55 +177,64 @@ class WordModel:
     codes: Codes
     plain: np.ndarray  # log odds of each node in all text
     kinds: np.ndarray  # what each kind of text adds, a row each; row 0 is no kind
-    rows: np.ndarray  # what each previous word adds
+    rows: np.ndarray  # what each previous word adds: the table of contexts
     weights: np.ndarray = field(default_factory=first_weights)
     curve: np.ndarray = field(default_factory=first_curve)
     again: np.ndarray = field(default_factory=lambda: np.full(GATES, 0.1))  # rare words met again
 
+    @cached_property
+    def written(self) -> np.ndarray:
+        """The log10 probability of a 0 and then of a 1 for each gate and mixed prediction: that of the
+        mixer, averaged with what such predictions came to."""
+        total = (np.arange(STEPS * FINE) + 0.5) / FINE - STEPS / 2
+        p = np.clip((1 / (1 + np.exp(-total)) + np.repeat(self.curve, FINE, 1)) / 2, 1e-7, 1 - 1e-7)
+        return np.log10(np.stack([1 - p, p])).ravel()
+
 
 def predict(model: WordModel, symbol: np.ndarray, foretold: np.ndarray, gate: np.ndarray, kind: np.ndarray,
-            row: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For slices of the words: which word each step belongs to, its bit, its gate and the predictors'
-    log odds."""
-    codes, nodes = model.codes, len(model.plain)
-    last = len(codes.node) - 1
+            context: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For slices of the words: where each word's steps begin, and for each step its bit, its gate and
+    the predictors' log odds."""
+    codes, nodes, slots = model.codes, len(model.plain), model.rows.shape[1]
+    last, context = len(codes.node) - 1, context.astype(np.uint64)
+    row, context = (context >> np.uint64(54)).astype(np.int64) * slots, (context >> np.uint64(RANK_BITS)).astype(np.uint32)
     for at in range(0, len(symbol), SLICE):
         part = slice(at, at + SLICE)
         start = codes.first[symbol[part]]
         length = codes.first[symbol[part] + 1] - start
-        which = np.repeat(np.arange(len(start)), length)
-        place, begun = np.arange(len(which)), np.cumsum(length) - length
+        begun = np.cumsum(length) - length
+        place = np.arange(begun[-1] + length[-1])
         step = np.repeat(start - begun, length) + place
-        node, bit = codes.node[step], codes.bit[step]
+        node, bit = codes.node[step].astype(np.int64), codes.bit[step]
         # A node belongs to one beginning of a code, so equal nodes mean that all bits so far agree.
         other = np.minimum(np.repeat(codes.first[foretold[part]] - begun, length) + place, last)
-        own_gate = np.repeat(gate[part].astype(np.int32), length) * (codes.node[other] == node)
-        odds = np.empty((4, len(which)), np.float32)
+        own_gate = np.repeat(gate[part], length) * (codes.node[other] == node)
+        odds = np.empty((4, len(place)), np.float32)
         odds[0] = model.plain[node]
         odds[1] = model.kinds.ravel()[np.repeat(kind[part] * nodes, length) + node]
-        odds[2] = model.rows.ravel()[np.repeat(row[part] * nodes, length) + node]
+        slot, check = _slots(np.repeat(context[part], length), node, slots)
+        state = model.rows.ravel()[np.repeat(row[part], length) + slot]
+        np.multiply(state.astype(np.int8), (state >> 8) == check, out=odds[2])
         odds[1:3] *= np.float32(1 / SCALE)
         odds[3] = (2 * codes.bit[other] - 1) * (own_gate > 0)
-        yield part, which, bit, own_gate, odds
+        yield part, begun, bit, own_gate, odds
 
 
 def mixed(odds: np.ndarray, gate: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    weights = weights.astype(np.float32)
-    return np.clip(sum(weights[:, k][gate] * own for k, own in enumerate(odds)), -15.9, 15.9)
+    weights = weights.T.astype(np.float32, order="C")
+    return np.clip(sum(own_weights[gate] * own for own_weights, own in zip(weights, odds)), -15.9, 15.9)
 
 
-def _places(total: np.ndarray, gate: np.ndarray) -> np.ndarray:
-    return gate * np.int32(STEPS) + (total + np.float32(STEPS / 2)).astype(np.int32)
+def _places(total: np.ndarray, gate: np.ndarray, fine: int = 1) -> np.ndarray:
+    return gate * (STEPS * fine) + ((total + np.float32(STEPS / 2)) * np.float32(fine)).astype(np.int32)
 
 
 def score_words(model: WordModel, *words: np.ndarray) -> np.ndarray:
     """The log10 probability of each word's code. The arguments are those of ``predict``."""
-    out, curve = np.zeros(len(words[0])), model.curve.astype(np.float32).ravel()
-    for part, which, bit, gate, odds in predict(model, *words):
-        total = mixed(odds, gate, model.weights)
-        p = (1 / (1 + np.exp(-total)) + curve[_places(total, gate)]) / 2
-        p = np.clip(np.where(bit, p, 1 - p), 1e-7, 1 - 1e-7)
-        out[part] = np.bincount(which, np.log10(p), len(out[part]))
+    out = np.zeros(len(words[0]))
+    for part, begun, bit, gate, odds in predict(model, *words):
+        place = _places(mixed(odds, gate, model.weights), gate, FINE)
+        out[part] = np.add.reduceat(model.written[place + bit * np.int32(GATES * STEPS * FINE)], begun)
     return out
 
 

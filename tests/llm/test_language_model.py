@@ -37,6 +37,28 @@ def test_word_order_changes_a_score(spark):
     assert kept > broken + 3
 
 
+def test_each_previous_word_is_a_context_of_its_own():
+    words = np.random.default_rng(2).integers(1, 2**63, 5000).astype(np.uint64)
+    one, two = word_contexts.contexts(np.concatenate([words, words]), np.array([0]))
+    assert len(np.unique(one >> np.uint64(word_contexts.RANK_BITS))) == 5001
+    assert (one[1:5000] == one[5001:]).all() and (two[2:5000] == two[5002:]).all()
+    assert two[1] != two[5001]  # nothing before the first time, the last word before the second
+
+
+def test_states_of_other_contexts_add_nothing():
+    n = np.array([50.0, 30, 20])
+    codes = word_contexts.make_codes(n)
+    plain = word_contexts.plain_odds(codes.node_counts(n))
+    context = np.uint64(5) << np.uint64(word_contexts.RANK_BITS)
+    rows = np.zeros((word_contexts.ROWS, 64), np.uint16)
+    rows[0] = word_contexts.fill_row(codes, plain, np.array([context]), np.array([1000]), 64)
+    model = word_contexts.WordModel(codes, plain, np.zeros((1, len(plain)), np.int8), rows)
+    zeros = np.zeros(3, int)
+    score = lambda behind: word_contexts.score_words(model, codes.order, zeros, zeros, zeros, np.full(3, behind))
+    seen, unseen, empty = score(context), score(np.uint64(6) << np.uint64(word_contexts.RANK_BITS)), score(np.uint64(9) << np.uint64(54))
+    assert seen[0] > unseen[0] + 0.1 and (unseen == empty).all()
+
+
 def test_a_text_that_repeats_itself_is_likelier(spark):
     rng = random.Random(6)
     vocabulary = ["".join(rng.choices("abcdefgh", k=4)) for _ in range(60)]
