@@ -11,7 +11,7 @@ from lotwatch.functions import (ascii_label, is_status, listing_label, pick_by_f
 from lotwatch.operators.aggregates import (merge_slot_extremes, one_row_per_key,
                                            ordered_distinct_list, slot_extremes)
 from lotwatch.operators.filters import date_horizon, exclude_value, utilization_threshold
-from lotwatch.operators.joins import (attribute_lookup_join, bounded_broadcast,
+from lotwatch.operators.joins import (attribute_lookup_join, bounded_broadcast, deal_rows,
                                       place_bridge_join, rollup_enrich_join,
                                       schedule_availability_join)
 from lotwatch.operators.ordering import sort_report
@@ -248,6 +248,7 @@ def daily_capacity_conflicts(t: Tables, p: AlertParams | None = None) -> DataFra
     per_schedule = (slots.groupBy("schedule_id", "slot_date")
                     .agg(F.min("capacity").alias("min_capacity"),
                          F.max("capacity").alias("max_capacity")))
+    per_schedule = deal_rows(per_schedule, t.availability, "schedule_id")
     owned = schedule_availability_join(per_schedule, t.schedule)
     out = (owned.groupBy("listing_id", "slot_date")
            .agg(F.min("min_capacity").alias("min_capacity"),

@@ -217,3 +217,12 @@ def test_existence_join_keeps_each_row_once(spark):
 def test_null_default(spark):
     df = spark.createDataFrame([(None,), (0,), (7,)], "n int")
     assert [r[0] for r in df.select(null_default("n", 5)).collect()] == [5, 0, 7]
+
+
+def test_rows_of_a_large_table_are_dealt_over_tasks_of_bounded_size(spark):
+    source = spark.range(4000).withColumn("key", F.col("id") % 500)
+    dealt = joins.deal_rows(source, source, "key", rows=100)
+    per_task = dealt.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert len(per_task) > 30 and max(r["count"] for r in per_task) < 400
+    assert dealt.groupBy("key").agg(F.countDistinct(F.spark_partition_id()).alias("n")).filter("n > 1").count() == 0
+    assert joins.deal_rows(source, source, "key", rows=1000) is source
