@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwatch.functions import is_status, listing_label
-from lotwatch.operators.joins import parent_child_join, schedule_availability_join
+from lotwatch.operators.joins import deal_rows, parent_child_join, schedule_availability_join
 from lotwatch.params import AlertParams
 from lotwatch.plans.bookings import _AIRPORTS_SQL, child_airports
 from lotwatch.plans.pricing import _CHANGES_SQL, latest_schedule_price
@@ -23,6 +23,7 @@ def child_days(t: Tables, p: AlertParams) -> DataFrame:
     slots = (bookable_slots(t.availability, p, p.today_date).groupBy("schedule_id", "slot_date")
              .agg(F.max("available").alias("most"), F.min("available").alias("least")))
     prices = latest_schedule_price(t).select("schedule_id", "price")
+    slots = deal_rows(slots, t.availability, "schedule_id")
     owned = schedule_availability_join(slots, t.schedule).join(prices, "schedule_id", "left")
     return owned.groupBy("listing_id", "slot_date").agg(
         F.max("most").alias("most"), F.min("least").alias("least"), F.min("price").alias("price"))
@@ -69,6 +70,7 @@ def soldout_alternatives(t: Tables, p: AlertParams, choices: int = CHOICES) -> D
               .withColumn("price", F.coalesce("price", F.lit(0).cast("decimal(12,2)"))))
     rows = (at_airports(offers.withColumn("is_offer", F.lit(True)), t)
             .unionByName(at_airports(wanted.withColumn("is_offer", F.lit(False)), t), allowMissingColumns=True))
+    rows = deal_rows(rows, t.availability, "place_id", "slot_date")
     offer = F.struct("price", "child_id", "free")
     market = Window.partitionBy("place_id", "slot_date")
     # Each offer with those before it in the order, and then the last such list before each sold-out day.
