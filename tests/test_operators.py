@@ -224,5 +224,5 @@ def test_rows_of_a_large_table_are_dealt_over_tasks_of_bounded_size(spark):
     dealt = joins.deal_rows(source, source, "key", rows=100)
     per_task = dealt.groupBy(F.spark_partition_id().alias("task")).count().collect()
     assert len(per_task) > 30 and max(r["count"] for r in per_task) < 400
-    assert dealt.groupBy("key").agg(F.countDistinct(F.spark_partition_id()).alias("n")).filter("n > 1").count() == 0
+    assert dealt.select("key", F.spark_partition_id()).distinct().count() == 500
     assert joins.deal_rows(source, source, "key", rows=1000) is source
