@@ -14,7 +14,7 @@ from lotwatch.llm.decontamination import find_leaks
 from lotwatch.llm.mixing import mix_sources, training_order
 from lotwatch.llm.near_duplicates import ngram_jaccard_groups
 from lotwatch.llm.quality_rules import filter_quality
-from lotwatch.llm.repeated_passages import remove_repeated_passages, whole_characters
+from lotwatch.llm.repeated_passages import remove_repeated_passages
 from lotwatch.session import store
 
 
@@ -47,9 +47,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without passages that occur elsewhere. One that was nothing else goes; one that
     loses nothing stays as it is, also without a text."""
-    cut = remove_repeated_passages(docs.select("doc_id", "text", F.struct("*").alias("document")))
+    cut = remove_repeated_passages(docs.select("doc_id", "text", F.struct("*").alias("document")), as_text=True)
     same = F.col("n_removed") == 0
-    text = F.when(same, F.col("document.text")).otherwise(whole_characters(F.col("kept")))
+    text = F.when(same, F.col("document.text")).otherwise(F.col("kept"))
     cut = cut.select("document", same.alias("same"), text.alias("kept_text"))
     cut = cut.filter(F.col("same") | F.rlike("kept_text", F.lit(r"[^\x20\x09-\x0D]")))
     new = {"text": F.col("kept_text"),

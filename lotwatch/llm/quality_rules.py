@@ -55,14 +55,18 @@ def repeated_lines(text: Column) -> Column:
                lambda lines: F.size(lines) - F.size(F.array_distinct(lines))).cast("long")
 
 
+# The measures that need a text's words only, as expressions over these.
+WORD_MEASURES: dict[str, Callable[[Column], Column]] = {
+    "n_words": lambda words: F.size(words).cast("long"),
+    "word_chars": lambda words: F.length(F.array_join(words, "")).cast("long"),
+    "n_repeat_words": repeated_run_words,
+}
 # Each measure as an expression over a text that is not NULL.
 MEASURES: dict[str, Callable[[Column], Column]] = {
-    "n_words": lambda t: F.size(words_of(t)).cast("long"),
-    "word_chars": lambda t: F.length(F.array_join(words_of(t), "")).cast("long"),
+    **{name: lambda t, of=measure: of(words_of(t)) for name, measure in WORD_MEASURES.items()},
     "n_symbols": lambda t: count_matches(t, "[#*$%&|<>]"),
     "n_lines": lambda t: count_matches(t, "\n") + 1,
     "n_dup_lines": repeated_lines,
-    "n_repeat_words": lambda t: repeated_run_words(words_of(t)),
     "n_exclaims": lambda t: count_matches(t, "!"),
     "n_capitals": lambda t: count_matches(t, r"\p{Lu}"),
 }
@@ -88,8 +92,13 @@ RULES = (
 )
 
 
-def _measured(docs: DataFrame, text_col: str, known: Sequence[str]) -> Callable[[str], Column]:
-    return lambda name: docs[name] if name in known else MEASURES[name](text_or_empty(text_col))
+def _measured(docs: DataFrame, text_col: str, known: Sequence[str],
+              words: Column | None) -> Callable[[str], Column]:
+    def measure(name: str) -> Column:
+        if name in known:
+            return docs[name]
+        return WORD_MEASURES[name](words) if name in WORD_MEASURES else MEASURES[name](text_or_empty(text_col))
+    return measure
 
 
 def order_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, text_col: str = "text",
@@ -100,9 +109,9 @@ def order_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, text_col: str =
     if not total or len(rules) < 2:
         return list(rules)
     sample = docs.select(text_col, *known).sample(min(1.0, sample_rows / total), seed=7)
-    sample = sample.persist(StorageLevel.MEMORY_AND_DISK)
+    sample = sample.withColumn("__words", words_of(text_or_empty(text_col))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        measure = _measured(sample, text_col, known)
+        measure = _measured(sample, text_col, known, F.col("__words"))
         idle = _timed(sample, F.length(text_or_empty(text_col)) < 0)[0]
         found = []
         for rule in rules:
@@ -125,12 +134,17 @@ def _timed(sample: DataFrame, fails: Column) -> tuple[float, int]:
 def rejected_by(docs: DataFrame, rules: Sequence[Rule], text_col: str = "text",
                 known: Sequence[str] = ()) -> Column:
     """The first rule, in the order given, that rejects a row, or NULL. Later rules are not
-    evaluated for the row. ``known`` names measures that ``docs`` has as columns."""
-    measure = _measured(docs, text_col, known)
-    verdict = F.lit(None).cast("string")
-    for rule in reversed(rules):
-        verdict = F.when(rule.fails(measure), F.lit(rule.name)).otherwise(verdict)
-    return verdict
+    evaluated for the row. ``known`` names measures that ``docs`` has as columns. A text is split
+    into words once for all rules, and not at all if ``known`` has what they need of them."""
+    def verdict(words: Column | None) -> Column:
+        measure, first = _measured(docs, text_col, known, words), F.lit(None).cast("string")
+        for rule in reversed(rules):
+            first = F.when(rule.fails(measure), F.lit(rule.name)).otherwise(first)
+        return first
+
+    if WORD_MEASURES.keys() <= set(known):
+        return verdict(None)
+    return let(words_of(text_or_empty(text_col)), verdict)
 
 
 def filter_quality(docs: DataFrame, rules: Sequence[Rule] = RULES,

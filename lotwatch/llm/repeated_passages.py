@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from lotwatch.llm.textbytes import byte_codes, chunks, column_bytes, mix
 from lotwatch.session import store
@@ -152,7 +151,12 @@ def _compare(length: int):
     return compare
 
 
-def _remove(length: int):
+def whole_characters(kept: bytes) -> str:
+    """The kept bytes as text. Removal may cut a character in two; its loose bytes are dropped."""
+    return kept.decode("utf-8", "ignore")
+
+
+def _remove(length: int, as_text: bool):
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, bounds in chunks(batches, "text", CHUNK):
             spans = batch.column("spans")
@@ -172,7 +176,8 @@ def _remove(length: int):
             parts = [kept[a:b] for a, b in zip(ends, ends[1:])]
             yield pa.record_batch(
                 [batch.column("row"), pa.array(np.diff(bounds)), pa.array(total(gone)),
-                 pa.array(total(begins)), pa.array(parts, pa.binary()),
+                 pa.array(total(begins)),
+                 pa.array(map(whole_characters, parts), pa.string()) if as_text else pa.array(parts, pa.binary()),
                  pa.array([hashlib.sha256(p).hexdigest() for p in parts])],
                 names=["row", "n_bytes", "n_removed", "n_spans", "kept", "kept_sha256"])
     return remove
@@ -203,7 +208,7 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                             length: int = LENGTH) -> DataFrame:
+                             length: int = LENGTH, as_text: bool = False) -> DataFrame:
     """Cut every byte out of the texts that lies in a string of ``length`` bytes found at another
     place too, in the same text or another.
 
@@ -212,7 +217,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     ``kept_sha256``; columns of ``docs`` with these names are replaced. Strings are judged on the
     input, so all occurrences go, overlapping ones included. Shorter, empty and NULL texts lose
     nothing; repeated rows lose all that is long enough. ``kept`` may begin or end within a
-    character.
+    character; with ``as_text`` it is a string, without the loose bytes of such characters.
     """
     new = ("n_bytes", "n_removed", "n_spans", "kept", "kept_sha256")
     named = docs.drop(*new)
@@ -224,17 +229,11 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
              .agg(F.collect_list(F.struct("first", "last")).alias("spans")))
     row_type = texts.schema["row"].dataType.simpleString()
     cut = texts.join(spans, "ref", "left").select("row", "text", "spans").mapInArrow(
-        _remove(length), f"row {row_type}, n_bytes long, n_removed long, n_spans long, kept binary, "
-                         "kept_sha256 string")
+        _remove(length, as_text), f"row {row_type}, n_bytes long, n_removed long, n_spans long, "
+                                  f"kept {'string' if as_text else 'binary'}, kept_sha256 string")
     return cut.select("row.*", *new)
 
 
-@F.arrow_udf(StringType())
-def whole_characters(kept: pa.Array) -> pa.Array:
-    """The kept bytes as text. Removal may cut a character in two; its loose bytes are dropped."""
-    return pa.array([None if b is None else b.decode("utf-8", "ignore") for b in kept.to_pylist()], pa.string())
-
-
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What of every document is repeated elsewhere, and a digest of what remains."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")

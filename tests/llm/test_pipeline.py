@@ -1,12 +1,15 @@
 """The stages of the corpus pipeline keep all data of the documents they keep: columns of any name,
 odd characters and rows without a text. The texts are made up for the test."""
 
+import contextlib
+import io
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from lotwatch.llm.native import BLANK_PATTERN
 
 SCHEMA = ("doc_id long, text string, lang string, source string, n_chars long, whole string, row_key int, "
           "n_removed string, document string, kept string, group_id string")
@@ -47,6 +50,20 @@ def test_repeated_passages_leave_other_data_alone(spark, rows, folder):
         assert kept.n_chars == len(kept.text) and tuple(kept)[5:] == r[5:]
 
 
+def plan_of(df):
+    with contextlib.redirect_stdout(io.StringIO()) as out:
+        df.explain()
+    return out.getvalue()
+
+
+def test_a_task_holds_few_python_workers_and_splits_a_text_once(spark, rows, folder):
+    docs = spark.createDataFrame(rows, SCHEMA)
+    passages = plan_of(corpus_pipeline.repeated_passages(spark, docs, folder))
+    # Each Python operator of a stage has a worker of its own in every running task.
+    assert "MapInArrow" in passages and "EvalPython" not in passages
+    assert plan_of(corpus_pipeline.quality_rules(spark, docs, folder)).count(BLANK_PATTERN) == 1
+
+
 def test_other_stages_return_rows_as_they_were(spark, rows, folder):
     docs = spark.createDataFrame(rows, SCHEMA)
     for stage, gone in ((corpus_pipeline.quality_rules, set()), (corpus_pipeline.near_duplicates, set()),
