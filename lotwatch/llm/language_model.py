@@ -30,14 +30,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwatch.llm import word_contexts
-from lotwatch.llm.textbytes import LOWER, chunks, column_bytes, span_hashes, word_spans
-from lotwatch.session import store
+from lotwatch.llm.textbytes import LOWER, chunks, column_bytes, span_hashes, word_hashes, word_spans
+from lotwatch.session import batch_bytes, store
 
 CONTEXTS = (1, 2, 3, 4, 0)  # bytes of context; 0 is the whole word so far
 SLOTS = 1 << 18
 GATES = 8
 STEPS = 33
 BATCH_BYTES = 1 << 15
+TEXT_BYTES = 1 << 18  # of texts whose words are looked up at once, for what a task holds of each word adds up
 RATE = 0.3
 FREQUENT_SHARE = 2e-6  # so there are at most 500,000 frequent words
 KINDS = 16
@@ -177,7 +178,7 @@ def _count_words(kinds: int):
             starts, ends, before = word_spans(data, bounds)
             learned = ~np.array(batch.column("held_out").to_numpy(zero_copy_only=False), bool)
             kind = np.array(batch.column("kind"))
-            hashes, first, which = np.unique(span_hashes(data, starts, ends), return_index=True,
+            hashes, first, which = np.unique(word_hashes(data, starts, ends), return_index=True,
                                              return_inverse=True)
             n = np.bincount(which * kinds + np.repeat(kind, np.diff(before)),
                             np.repeat(learned, np.diff(before)), len(hashes) * kinds)
@@ -341,7 +342,7 @@ def tokens(vocabulary: Vocabulary, data: np.ndarray, bounds: np.ndarray, learnin
     not, as a new text's words have not been counted."""
     starts, ends, before = word_spans(data, bounds)
     # The end stands behind each text's words.
-    words = np.insert(span_hashes(LOWER[data], starts, ends), before[1:], end_hash())
+    words = np.insert(word_hashes(LOWER[data], starts, ends), before[1:], end_hash())
     before = before + np.arange(len(before))
     symbol = np.zeros(len(words), np.int64)
     if len(vocabulary.hashes):
@@ -379,17 +380,21 @@ def _learn_contexts(texts: DataFrame, vocabulary: Broadcast, codes: Broadcast, p
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, rank = [], np.empty(len(codes.value.order), np.uint64)
         rank[codes.value.order] = np.arange(len(rank))
-        for _, data, bounds in chunks(batches, "text"):
+        for _, data, bounds in chunks(batches, "text", TEXT_BYTES):
             own = tokens(vocabulary.value, data, bounds, learning=True)
             waiting.append((word_contexts.contexts(own.words, own.starts)[0] >> low << low) | rank[own.symbol])
             if sum(map(len, waiting)) > PAIRS:
-                yield packed(np.concatenate(waiting))
-                waiting = []
+                yield packed(waiting)
         if waiting:
-            yield packed(np.concatenate(waiting))
-
-    def packed(pairs: np.ndarray) -> pa.RecordBatch:
-        pairs, n = np.unique(pairs, return_counts=True)
+            yield packed(waiting)
+
+    def packed(waiting: list[np.ndarray]) -> pa.RecordBatch:
+        """Empties the list, and sorts in place: millions of pairs are not held more often than needed."""
+        pairs = np.concatenate(waiting)
+        waiting.clear()
+        pairs.sort()
+        first = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1]))
+        pairs, n = pairs[first], np.diff(first, append=len(pairs))
         rows, first = np.unique(pairs >> np.uint64(54), return_index=True)
         cut = lambda values: [part.tobytes() for part in np.split(values, first[1:])]
         return pa.record_batch([pa.array(rows.astype(np.int32)), pa.array(cut(pairs)), pa.array(cut(n.astype(np.int32)))],
@@ -442,6 +447,11 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id",
     bytes. A NULL or empty text is its end alone. Without training rows all words are unknown.
     Repeated rows all count in training and are scored alike.
     """
+    with batch_bytes(docs.sparkSession, "2m"):
+        return _score_texts(docs, held_out, id_col, text_col, kind_col)
+
+
+def _score_texts(docs: DataFrame, held_out: Column, id_col: str, text_col: str, kind_col: str | None) -> DataFrame:
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"),
                        held_out.alias("held_out"))
@@ -497,8 +507,8 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id",
                                   names=["hash", "n", "score"])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n, again = vocabulary.value.n, mixing.value.again
-        for batch, data, bounds in chunks(batches, "text"):
+        again, log_counts = mixing.value.again, np.log10(np.append(0, vocabulary.value.n) + 1)
+        for batch, data, bounds in chunks(batches, "text", TEXT_BYTES):
             own = tokens(vocabulary.value, data, bounds)
             words, rare, same = steps_to_write(vocabulary.value, own)
             scores = word_contexts.score_words(mixing.value, *words)
@@ -510,7 +520,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id",
             yield pa.record_batch([
                 batch.column("id"), batch.column("held_out"), pa.array(np.diff(own.before)),
                 pa.array(per_text(hit).astype(np.int64)),
-                pa.array(per_text(np.where(hit, np.log10(np.append(0, n) + 1)[own.symbol], 0))),
+                pa.array(per_text(log_counts[own.symbol])),
                 # A text's kind is written first.
                 pa.array(per_text(scores) - np.log10(len(mixing.value.kinds))), pa.array(np.diff(bounds)),
                 pa.ListArray.from_arrays(rest, pa.StructArray.from_arrays(

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 CHUNK_BYTES = 2 << 20
+HASHED_BYTES = 1 << 18  # bytes that word_hashes sums up at once
 
 BLANK = np.zeros(256, bool)
 BLANK[[9, 10, 11, 12, 13, 32]] = True
@@ -104,6 +105,18 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((total[ends] - total[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hashes that :func:`span_hashes` gives, for spans that follow one another. They are worked out
+    a stretch at a time, so that the running sums take little memory however long ``data`` is."""
+    out, at = np.empty(len(starts), np.uint64), 0
+    while at < len(starts):
+        first = starts[at]
+        end = max(at + 1, int(np.searchsorted(ends, first + HASHED_BYTES, "right")))
+        out[at:end] = span_hashes(data[first:ends[end - 1]], starts[at:end] - first, ends[at:end] - first)
+        at = end
+    return out
+
+
 def shingle_hashes(words: np.ndarray, before: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every run of ``n`` words within a text, and the n + 1 bounds of the texts'
     runs. ``words`` holds word hashes and ``before`` the texts' bounds in it."""

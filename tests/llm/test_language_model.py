@@ -1,12 +1,13 @@
 """What may change a text's score and what may not, and the codes that words are written in."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lotwatch.llm import language_model, word_contexts
+from lotwatch.llm import language_model, textbytes, word_contexts
 
 
 def test_kinds_of_held_out_rows_are_not_learned(spark):
@@ -94,3 +95,21 @@ def test_codes_tell_words_apart_and_probabilities_sum_to_one_at_most(counts):
     model, zeros = word_contexts.WordModel(codes, plain, nothing, nothing), np.zeros(len(counts), int)
     scores = word_contexts.score_words(model, np.arange(len(counts)), zeros, zeros, zeros, zeros)
     assert 0.5 < (10.0 ** scores).sum() <= 1 + 1e-6
+
+
+def test_looking_up_words_takes_memory_by_the_word_not_by_the_byte():
+    rng = np.random.default_rng(3)
+    text = rng.integers(97, 123, 1 << 22).astype(np.uint8)
+    text[::16] = 32
+    bounds = np.array([0, 5, 1 << 20, 1 << 22])
+    none = language_model.Vocabulary(np.zeros(0, np.uint64), np.zeros(0), np.zeros((0, 1)), 2)
+    tracemalloc.start()
+    try:
+        own = language_model.tokens(none, text, bounds)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 12 * len(text)
+    starts, ends, before = textbytes.word_spans(text, bounds)
+    ends_of_texts = before[1:] + np.arange(3)
+    assert (np.delete(own.words, ends_of_texts) == textbytes.span_hashes(text, starts, ends)).all()
